@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import units_or_zero
 from ..functions.text import clean_category
 
 
@@ -32,13 +31,17 @@ def column_cardinality(df: DataFrame) -> DataFrame:
 def approx_column_cardinality(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values of every column.
 
-    One pass with no shuffle of the values themselves: each task builds a
-    small sketch per column and only sketches are merged. ``rsd`` is the
+    Each row is unfolded into one ``(column, value)`` pair per column and a
+    sketch is kept per column name, so a task holds one small sketch per
+    column and only sketches cross the shuffle. Values are compared by their
+    text form, which is one-to-one for every atomic type. ``rsd`` is the
     relative standard deviation of the estimate (1% by default).
     """
     names = df.columns
-    est = df.agg(*[F.approx_count_distinct(F.col(f"`{n}`"), rsd).alias(n) for n in names])
-    return _unpivot(est, names, "distinct_estimate")
+    pairs = [F.struct(F.lit(n).alias("column_name"), F.col(f"`{n}`").cast("string").alias("value")) for n in names]
+    unfolded = df.select(F.inline(F.array(*pairs)))
+    est = unfolded.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("distinct_estimate"))
+    return est.select("column_name", F.col("distinct_estimate").cast("bigint").alias("distinct_estimate"))
 
 
 def preview_rows(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
@@ -82,6 +85,3 @@ def sum_by_month_of_year(df: DataFrame, time: str, amount: str, name: str = "rev
         F.coalesce(exact_sum(F.col(amount), scale), F.lit(0.0)).alias(name)
     )
 
-
-def unit_values(df: DataFrame, user: str, amount: str) -> Column:
-    return units_or_zero(F.col(amount).cast("double"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import units_or_zero
 from ..spec import EventSpec
+from ..sources.tables import materialized
 from .keys import join_keys
 
 
@@ -52,19 +53,22 @@ def event_units(events: DataFrame, spec: EventSpec, keep: tuple[str, ...] = ())
     )
 
 
-def user_period_activity(events: DataFrame, spec: EventSpec) -> DataFrame:
+def user_period_activity(events: DataFrame, spec: EventSpec, materialize: bool = False) -> DataFrame:
     """One row per segment, user and period with at least one counted row.
 
     Columns: segment columns, user, ``period``, ``events`` (row count) and
     ``units`` (summed value; bigint when each row is one unit, otherwise
-    the exact decimal sum).
+    the exact decimal sum). With ``materialize=True`` the rollup is written
+    once under the session's shared folder and read back, so that analyses
+    with several branches scan the raw events only once.
     """
     ev = counted_events(events, spec)
     keys = [*spec.by, spec.user]
-    return ev.groupBy(*[F.col(k) for k in keys], spec.grain.start(F.col(spec.time)).alias("period")).agg(
+    rollup = ev.groupBy(*[F.col(k) for k in keys], spec.grain.start(F.col(spec.time)).alias("period")).agg(
         F.count(F.lit(1)).alias("events"),
         (F.count(F.lit(1)) if spec.simple else F.sum(unit_value(ev, spec))).alias("units"),
     )
+    return materialized(rollup, "user_period_activity") if materialize else rollup
 
 
 def with_cohort(activity: DataFrame, spec: EventSpec) -> DataFrame:

@@ -158,8 +158,11 @@ def cohort_table(
     how: Sequence[str] = METRICS,
     empty: str = "null",
 ) -> DataFrame:
-    """The cohort table of an event table (see the module docs)."""
-    return cohort_table_from_activity(user_period_activity(events, spec), spec, how, empty)
+    """The cohort table of an event table (see the module docs).
+
+    The rollup is materialised once, so the raw events are scanned once.
+    """
+    return cohort_table_from_activity(user_period_activity(events, spec, materialize=True), spec, how, empty)
 
 
 def cohort_sizes(events: DataFrame, spec: EventSpec) -> DataFrame:

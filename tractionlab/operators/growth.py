@@ -52,7 +52,9 @@ STATUSES = ("new", "continuing", "resurrected", "churned", "dormant")
 def lifecycle_rows(activity: DataFrame, axis: DataFrame, spec: EventSpec) -> DataFrame:
     """Sparse lifecycle rows: one per active user-period plus one per churn.
 
-    ``activity`` is the rollup (segment, user, period, units). Columns of the
+    ``activity`` is the rollup (segment, user, period, units), optionally with
+    ``first_seen``, the user's first period over the whole history, when it
+    holds only a recent slice of the periods. Columns of the
     result: segment columns, user, ``period``, ``status`` (new, continuing,
     resurrected or churned), ``cur`` and ``prev`` (the user's units now and in
     the previous axis period; ``prev`` is 0 unless continuing or churned).
@@ -67,10 +69,16 @@ def lifecycle_rows(activity: DataFrame, axis: DataFrame, spec: EventSpec) -> Dat
         F.lag("period").over(w).alias("last_active"),
         F.lag("units").over(w).alias("last_units"),
         F.lead("period").over(w).alias("next_active"),
+        *(["first_seen"] if "first_seen" in activity.columns else []),
     )
     located = join_keys(own, axis.select(*by, "period", "prev_period", "next_period"), [*by, "period"])
+    # A user is new when nothing precedes the row: no earlier active row, and
+    # (when the rows are a recent slice of the history) no earlier first period.
+    first_here = F.col("last_active").isNull()
+    if "first_seen" in activity.columns:
+        first_here = first_here & (F.col("first_seen") == F.col("period"))
     status = (
-        F.when(F.col("last_active").isNull(), F.lit("new"))
+        F.when(first_here, F.lit("new"))
         .when(F.col("last_active") == F.col("prev_period"), F.lit("continuing"))
         .otherwise(F.lit("resurrected"))
     )
@@ -137,8 +145,12 @@ def growth_components_from_activity(
 
 
 def growth_components(events: DataFrame, spec: EventSpec, calendar_axis: bool = False) -> DataFrame:
-    """Growth components per segment and period of an event table."""
-    return growth_components_from_activity(user_period_activity(events, spec), spec, calendar_axis)
+    """Growth components per segment and period of an event table.
+
+    The rollup is materialised once, so the raw events are scanned once.
+    """
+    activity = user_period_activity(events, spec, materialize=True)
+    return growth_components_from_activity(activity, spec, calendar_axis)
 
 
 def add_growth_ratios(
@@ -248,7 +260,7 @@ def lifecycle_status_counts(events: DataFrame, spec: EventSpec) -> DataFrame:
     those new, continuing, resurrected or churned in the period.
     """
     by = list(spec.by)
-    activity = user_period_activity(events, spec)
+    activity = user_period_activity(events, spec, materialize=True)
     axis = period_axis(activity, spec.by, spec.grain)
     rows = lifecycle_rows(activity, axis, spec)
     counts = rows.groupBy(*by, "period").agg(
@@ -281,3 +293,26 @@ def period_user_counts(events: DataFrame, spec: EventSpec) -> DataFrame:
         F.count(F.lit(1)).alias("active_users"),
         F.sum("events").alias("events"),
     )
+
+
+def growth_components_since(activity: DataFrame, spec: EventSpec, since) -> DataFrame:
+    """Growth components of the axis periods from ``since`` on.
+
+    Only the rollup rows from the axis period before ``since`` onward are
+    classified; each user's first period over the whole rollup tells apart
+    new users from returning ones. This is what an incremental refresh
+    recomputes when rows for ``since`` arrive late.
+    """
+    by, user = list(spec.by), spec.user
+    axis = period_axis(activity, spec.by, spec.grain)
+    before = activity.where(F.col("period") < F.lit(since)).agg(F.max("period")).scalar()
+    start = F.coalesce(before, F.lit(since))
+    firsts = activity.groupBy(*by, user).agg(F.min("period").alias("first_seen"))
+    recent = join_keys(activity.where(F.col("period") >= start), firsts, [*by, user])
+    rows = lifecycle_rows(recent, axis, spec).where(F.col("period") >= F.lit(since))
+    sums = _component_sums(rows, by)
+    kept_axis = axis.where(F.col("period") >= F.lit(since)).select(*by, "period")
+    full = join_keys(kept_axis, sums, [*by, "period"], how="left")
+    zero = F.lit(0).cast(activity.schema["units"].dataType)
+    filled = full.select(*by, "period", *[F.coalesce(F.col(c), zero).alias(c) for c in REPORT_COLUMNS])
+    return _as_output(filled, REPORT_COLUMNS, spec.simple)

@@ -29,7 +29,7 @@ def user_period_panel(events: DataFrame, spec: EventSpec) -> DataFrame:
     (0 when inactive) and ``active``.
     """
     by, user = list(spec.by), spec.user
-    activity = user_period_activity(events, spec)
+    activity = user_period_activity(events, spec, materialize=True)
     axis = period_axis(activity, spec.by, spec.grain)
     firsts = activity.groupBy(*by, user).agg(F.min("period").alias("period"))
     located = join_keys(firsts, axis.select(*by, "period", "period_index", "n_periods"), [*by, "period"])

@@ -24,7 +24,7 @@ from ..operators.reports import (
     cohort_trends as _cohort_trends,
     cohort_vectors as _cohort_vectors,
 )
-from ..sources.tables import fresh_folder, read_table, stored
+from ..sources.tables import fresh_folder, materialized, read_table, stored
 from . import app_tables as t
 
 GRID = ("cohort", "period", "period_num")
@@ -32,7 +32,7 @@ GRID = ("cohort", "period", "period_num")
 
 def cohort_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Every monthly action cohort with every later axis month and its age."""
-    activity = user_period_activity(t.actions(spark, folder), t.ACTIONS)
+    activity = user_period_activity(t.actions(spark, folder), t.ACTIONS, materialize=True)
     axis = period_axis(activity, (), t.ACTIONS.grain)
     cohorts = activity.groupBy("user_id").agg(F.min("period").alias("cohort")).select("cohort").distinct()
     return _cohort_grid(axis, cohorts, ())
@@ -124,7 +124,7 @@ def cohorts_by_country(spark: SparkSession, folder: str) -> DataFrame:
     table.
     """
     activity = user_period_activity(t.actions(spark, folder), t.ACTIONS)
-    segmented = join_keys(activity, t.user_countries(spark, folder), ["user_id"], how="left")
+    segmented = materialized(join_keys(activity, t.user_countries(spark, folder), ["user_id"], how="left"), "cohorts_by_country")
     table = cohort_table_from_activity(segmented, t.ACTIONS.with_by("country"), ["unique_users"])
     return table.select("country", *GRID, "unique_users", "perc_unique_users")
 
@@ -142,7 +142,7 @@ def cohort_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly action cohort totals as one array per cohort along the full axis."""
-    activity = user_period_activity(t.actions(spark, folder), t.ACTIONS)
+    activity = user_period_activity(t.actions(spark, folder), t.ACTIONS, materialize=True)
     axis = period_axis(activity, (), t.ACTIONS.grain)
     table = cohort_table_from_activity(activity, t.ACTIONS, ["total"])
     return _cohort_vectors(table, axis, "total")

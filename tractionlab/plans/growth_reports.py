@@ -28,7 +28,7 @@ from ..operators.panel import user_lifecycle_status as _user_lifecycle_status
 from ..operators.panel import user_period_panel as _user_period_panel
 from ..operators.reports import growth_stack as _growth_stack
 from ..operators.versions import first_arrivals, latest_versions
-from ..sources.tables import fresh_folder, stored
+from ..sources.tables import fresh_folder, materialized, stored
 from . import app_tables as t
 
 FULL_REPORT = ("period", *REPORT_COLUMNS, *RATE_COLUMNS, "growth_rate", "gross_retention", "quick_ratio", "net_churn")
@@ -173,7 +173,7 @@ def growth_by_platform(spark: SparkSession, folder: str) -> DataFrame:
     the user table, so the join never sees raw events.
     """
     activity = user_period_activity(t.actions(spark, folder), t.ACTIONS)
-    segmented = join_keys(activity, t.user_platforms(spark, folder), ["user_id"], how="left")
+    segmented = materialized(join_keys(activity, t.user_platforms(spark, folder), ["user_id"], how="left"), "growth_by_platform")
     comps = growth_components_from_activity(segmented, t.ACTIONS.with_by("platform"))
     return comps.select("platform", "period", *REPORT_COLUMNS)
 

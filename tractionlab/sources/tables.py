@@ -64,3 +64,16 @@ def stored(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str
     """
     write_table(df, path, partition_by)
     return spark.read.parquet(path)
+
+
+def materialized(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back.
+
+    Used for intermediate tables that several branches of a plan read (the
+    user-period rollup feeds the period axis, the per-user windows and the
+    cohort cells). Without it Catalyst plans each branch from the raw scan
+    again; with it the raw events are read once and later stages read the
+    much smaller written table, which also survives the loss of executors.
+    """
+    spark = df.sparkSession
+    return stored(spark, df, fresh_folder(spark, purpose))

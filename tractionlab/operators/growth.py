@@ -138,6 +138,9 @@ def growth_components_from_activity(
     axis = period_axis(activity, spec.by, spec.grain, calendar=calendar_axis)
     rows = lifecycle_rows(activity, axis, spec)
     sums = _component_sums(rows, by)
+    if not calendar_axis:
+        # Every observed axis period holds an active row, so it has sums.
+        return _as_output(sums, REPORT_COLUMNS, spec.simple)
     full = join_keys(axis.select(*by, "period"), sums, [*by, "period"], how="left")
     zero = F.lit(0).cast(activity.schema["units"].dataType)
     filled = full.select(*by, "period", *[F.coalesce(F.col(c), zero).alias(c) for c in REPORT_COLUMNS])
@@ -266,8 +269,7 @@ def lifecycle_status_counts(events: DataFrame, spec: EventSpec) -> DataFrame:
     counts = rows.groupBy(*by, "period").agg(
         *[F.count_if(F.col("status") == s).alias(f"{s}_users") for s in STATUSES if s != "dormant"]
     )
-    full = join_keys(axis.select(*by, "period"), counts, [*by, "period"], how="left")
-    full = full.select(*by, "period", *[F.coalesce(F.col(f"{s}_users"), F.lit(0)).alias(f"{s}_users") for s in STATUSES if s != "dormant"])
+    full = counts
     w = Window.partitionBy(*by).orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seen = F.sum("new_users").over(w)
     active = F.col("new_users") + F.col("continuing_users") + F.col("resurrected_users")

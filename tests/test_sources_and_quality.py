@@ -130,3 +130,15 @@ def test_cardinality_exact_and_approximate(spark):
     approx = {r[0]: r[1] for r in approx_column_cardinality(df).collect()}
     assert exact == {"s": 3, "d": 2, "n": 0}
     assert approx == exact
+
+
+def test_load_events_csv(spark, tmp_path):
+    from tractionlab.sources.csv_events import load_events_csv
+
+    # A made-up activity export with one unparseable date.
+    (tmp_path / "events.csv").write_text(
+        "user_id,date,action\n7,2020-03-01 10:00:00,Spot\n8,2020-03-02,Confirm\n9,not a date,Take a look\n"
+    )
+    df = load_events_csv(spark, str(tmp_path), "user_id bigint, date timestamp_ntz, action string")
+    rows = sorted((r["user_id"], r["date"]) for r in df.collect())
+    assert rows == [(7, dt.datetime(2020, 3, 1, 10)), (8, dt.datetime(2020, 3, 2)), (9, None)]

@@ -100,3 +100,20 @@ def split_quarantine(actions: DataFrame, rules: ActionRules = ActionRules()) ->
     cleaned = tagged.where(F.col("_reason").isNull()).drop("_reason")
     quarantined = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     return cleaned, quarantined
+
+
+def write_checked_actions(actions: DataFrame, path: str, rules: ActionRules = ActionRules()) -> tuple[DataFrame, DataFrame]:
+    """Write cleaned and quarantined rows in one pass, partitioned by ``outcome``.
+
+    Returns (cleaned rows, quarantined rows with ``reason``), each reading its
+    own partition of the written table.
+    """
+    reason = rules.quarantine_reason()
+    tagged = actions.withColumn("reason", reason).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("cleaned")).otherwise(F.lit("quarantine"))
+    )
+    tagged.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    written = actions.sparkSession.read.parquet(path)
+    cleaned = written.where(F.col("outcome") == "cleaned").select(*actions.columns)
+    quarantined = written.where(F.col("outcome") == "quarantine").select(*actions.columns, "reason")
+    return cleaned, quarantined

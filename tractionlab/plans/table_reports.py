@@ -19,10 +19,10 @@ from ..operators.explore import (
     sum_by_month_of_year,
 )
 from ..operators.keys import join_keys
-from ..operators.quality import ActionRules, defect_counts, split_quarantine
+from ..operators.quality import ActionRules, defect_counts, write_checked_actions
 from ..operators.versions import first_arrivals, latest_versions
-from ..sources.export_lines import load_export
-from ..sources.tables import fresh_folder, read_table, stored, write_table
+from ..sources.export_lines import write_export_load
+from ..sources.tables import fresh_folder, read_table, stored
 from . import app_tables as t
 
 # Fixed 28-day blocks are counted from this Monday.
@@ -155,15 +155,13 @@ def dedupe_actions(spark: SparkSession, folder: str) -> DataFrame:
 def validate_user_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Defect counts of the raw actions; writes the cleaned and quarantined rows.
 
-    The cleaned table and the quarantine are written under the session's
-    shared folder (``validate_user_actions/<run>/cleaned`` and ``.../quarantine``).
+    The checked rows are written once under the session's shared folder,
+    partitioned into ``outcome=cleaned`` and ``outcome=quarantine`` (with a
+    ``reason``).
     """
     raw = t.actions(spark, folder)
     rules = ActionRules()
-    cleaned, quarantined = split_quarantine(raw, rules)
-    root = fresh_folder(spark, "validate_user_actions")
-    write_table(cleaned, f"{root}/cleaned")
-    write_table(quarantined, f"{root}/quarantine")
+    write_checked_actions(raw, fresh_folder(spark, "validate_user_actions"), rules)
     return defect_counts(raw, rules)
 
 
@@ -176,11 +174,10 @@ def bookings_latest(spark: SparkSession, folder: str) -> DataFrame:
 def load_activity_export(spark: SparkSession, folder: str) -> DataFrame:
     """Typed action rows from the legacy export lines; bad lines are quarantined.
 
-    Both tables are written under the session's shared folder; the typed rows
-    are returned as read back.
+    The lines are parsed once and written under the session's shared folder,
+    partitioned into ``outcome=good`` and ``outcome=quarantine``; the typed
+    rows are returned as read back.
     """
     lines = read_table(spark, folder, "activity_export")
-    good, bad = load_export(lines)
-    root = fresh_folder(spark, "load_activity_export")
-    write_table(bad, f"{root}/quarantine")
-    return stored(spark, good, f"{root}/actions")
+    good, _ = write_export_load(lines, fresh_folder(spark, "load_activity_export"))
+    return good

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -11,19 +10,18 @@ def load_events_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType | str,
-    time_column: str,
-    time_format: str | None = None,
+    time_format: str = "yyyy-MM-dd[ HH:mm:ss]",
 ) -> DataFrame:
-    """Read CSV files with a header and a declared schema, parsing the time column.
+    """Read CSV files with a header and a declared schema.
 
-    The time column is declared as a string and parsed to ``timestamp_ntz``
-    (no time zone is applied); rows whose time does not parse get null and drop
-    out of the analyses like any row without a time.
+    Declare the time column as ``timestamp_ntz`` (or ``date``): the reader
+    parses it without applying any time zone. Values that do not parse become
+    null, and such rows drop out of the analyses like any row without a time.
     """
-    df = spark.read.csv(path, header=True, schema=schema, mode="PERMISSIVE")
-    parsed = (
-        F.try_to_timestamp(F.col(time_column), F.lit(time_format))
-        if time_format
-        else F.try_to_timestamp(F.col(time_column))
+    return (
+        spark.read.option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("timestampNTZFormat", time_format)
+        .schema(schema)
+        .csv(path)
     )
-    return df.withColumn(time_column, F.to_timestamp_ntz(F.date_format(parsed, "yyyy-MM-dd HH:mm:ss.SSSSSS")))

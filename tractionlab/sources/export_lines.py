@@ -67,7 +67,9 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     unquoted and checked once.
     """
     data = lines.where(F.col("line_no") > 1)
-    fields = F.split(F.coalesce(F.col("line"), F.lit("")), _FIELD_SPLIT, -1)
+    text = F.coalesce(F.col("line"), F.lit(""))
+    # Only lines holding a quote need the quote-aware split.
+    fields = F.when(text.contains('"'), F.split(text, _FIELD_SPLIT, -1)).otherwise(F.split(text, ",", -1))
     split = data.select("file_name", "line_no", "line", fields.alias("_f"))
     texts = split.select(
         "file_name",
@@ -97,9 +99,30 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     return typed.select("file_name", "line_no", "line", "user_id", "acted_at", "action", reason.alias("reason"))
 
 
+GOOD_COLUMNS = ("file_name", "line_no", "user_id", "acted_at", "action")
+QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
+
+
 def load_export(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed good rows, quarantined lines with a reason)."""
     parsed = parse_export_lines(lines)
-    good = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", "user_id", "acted_at", "action")
-    bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    good = parsed.where(F.col("reason").isNull()).select(*GOOD_COLUMNS)
+    bad = parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return good, bad
+
+
+def write_export_load(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse once and write good and quarantined lines in one pass.
+
+    The table at ``path`` is partitioned by ``outcome`` (``good`` or
+    ``quarantine``); the two returned tables read their own partition only.
+    """
+    parsed = parse_export_lines(lines).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine"))
+    )
+    parsed.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    spark = lines.sparkSession
+    written = spark.read.parquet(path)
+    good = written.where(F.col("outcome") == "good").select(*GOOD_COLUMNS)
+    bad = written.where(F.col("outcome") == "quarantine").select(*QUARANTINE_COLUMNS)
     return good, bad

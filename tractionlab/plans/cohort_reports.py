@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_category
-from ..operators.activity import tag_cohorts, user_period_activity
+from ..operators.activity import counted_events, user_cohorts, user_period_activity
 from ..operators.axis import period_axis
 from ..operators.cohorts import (
     attach_metric,
@@ -174,20 +174,26 @@ def cohort_custom_metric(spark: SparkSession, folder: str) -> DataFrame:
     return attached.select(*GRID, "value", "perc_value")
 
 
+def _user_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """(user_id, cohort) of every user with counted actions."""
+    return user_cohorts(t.actions(spark, folder), t.ACTIONS)
+
+
 def cohort_variety_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Mean distinct action kinds per active user in each monthly cohort cell.
 
-    Distinct actions are counted per user and month with a grouped
-    de-duplication (partial on the map side), then averaged per cell.
+    Actions are first reduced to distinct (user, month, kind) with a map-side
+    partial aggregate; only those rows are joined to the users' cohorts, so
+    no raw event crosses a join.
     """
-    tagged = tag_cohorts(t.actions(spark, folder), t.ACTIONS, ["user_id", "action"])
-    kinds = tagged.select("user_id", "cohort", "period", clean_category(F.col("action")).alias("kind"))
-    per_user = (
-        kinds.distinct().groupBy("user_id", "cohort", "period").agg(F.count("kind").alias("kinds"))
-    )
-    metric = per_user.groupBy("cohort", "period").agg(F.avg("kinds").alias("variety"))
-    grid = cohort_grid(spark, folder)
-    attached = attach_metric(grid, metric, "variety")
+    counted = counted_events(t.actions(spark, folder), t.ACTIONS)
+    kinds = counted.select(
+        "user_id", t.ACTIONS.grain.start(F.col("acted_at")).alias("period"), clean_category(F.col("action")).alias("kind")
+    ).distinct()
+    per_user = kinds.groupBy("user_id", "period").agg(F.count("kind").alias("kinds"))
+    tagged = join_keys(per_user, _user_cohorts(spark, folder), ["user_id"])
+    metric = tagged.groupBy("cohort", "period").agg(F.avg("kinds").alias("variety"))
+    attached = attach_metric(cohort_grid(spark, folder), metric, "variety")
     return attached.select(*GRID, "variety", "perc_variety")
 
 
@@ -196,10 +202,25 @@ def caller_metric_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
     Here the aggregate is the number of distinct sightings the cohort's users
     reported in the month, with its share of the cohort's first month. Any
-    aggregate ``Column`` over the tagged actions can take its place.
+    aggregate ``Column`` over cohort-tagged actions can take its place
+    (``cohort_metric``); this one is first reduced to distinct (user, month,
+    sighting) so that only reduced rows are joined to the users' cohorts.
     """
-    tagged = tag_cohorts(t.actions(spark, folder), t.ACTIONS, ["user_id", "action", "sighting_id"])
-    reported = tagged.where(clean_category(F.col("action")) == "report")
-    metric = cohort_metric(reported, F.count_distinct("sighting_id"), "reported_sightings")
+    counted = counted_events(t.actions(spark, folder), t.ACTIONS)
+    reported = counted.where(clean_category(F.col("action")) == "report").select(
+        "user_id", t.ACTIONS.grain.start(F.col("acted_at")).alias("period"), "sighting_id"
+    ).distinct()
+    tagged = join_keys(reported, _user_cohorts(spark, folder), ["user_id"])
+    metric = cohort_metric(tagged, F.count_distinct("sighting_id"), "reported_sightings")
     attached = attach_metric(cohort_grid(spark, folder), metric, "reported_sightings")
     return attached.select(*GRID, "reported_sightings", "perc_reported_sightings")
+
+
+def cohort_matrix_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly user retention pivoted to one row per cohort and one column per month.
+
+    Columns are named by the month's first day; cells before a cohort's first
+    month and empty cells are null.
+    """
+    table = cohort_table(t.actions(spark, folder), t.ACTIONS, ["unique_users"])
+    return _cohort_matrix(table, "perc_unique_users", "period")

@@ -132,7 +132,10 @@ def growth_rates_previous_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def activity_growth_once(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly growth of actions counting each action once (first arrival); stored."""
-    once = first_arrivals(t.actions(spark, folder), "action_id", "received_at")
+    # Copies tied on arrival are identical, so deduplicating only the columns
+    # the report reads keeps the same rows without moving payloads.
+    slim = t.actions(spark, folder).select("action_id", "received_at", "user_id", "acted_at")
+    once = first_arrivals(slim, "action_id", "received_at")
     report = growth_accounting(once, t.ACTIONS).select(
         "period", *REPORT_COLUMNS, "gross_retention", "quick_ratio"
     )
@@ -262,3 +265,27 @@ def growth_report(spark: SparkSession, folder: str, grain: str = "m") -> DataFra
     """The monthly (or other grain) action report with ratios, for ad-hoc use."""
     return growth_accounting(t.actions(spark, folder), t.ACTIONS.with_grain(Grain(grain)), with_label=True)
 
+
+
+def revenue_growth_28d_fixed(spark: SparkSession, folder: str) -> DataFrame:
+    """Booking revenue growth over fixed 28-day blocks counted from Monday 1970-01-05.
+
+    Unlike the ISO-year blocks, every block has 28 days, so totals compare
+    across year boundaries.
+    """
+    import datetime as dt
+
+    spec = t.BOOKINGS.with_grain(Grain("28d", origin=dt.date(1970, 1, 5)))
+    return growth_components(t.bookings(spark, folder), spec).select("period", *REPORT_COLUMNS)
+
+
+def growth_by_country_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly growth accounting of actions per user country (trimmed, upper case).
+
+    Actions are rolled up to users and weeks before the join to the user
+    table; each country has its own week axis.
+    """
+    spec = t.ACTIONS.with_grain("7d")
+    activity = user_period_activity(t.actions(spark, folder), spec)
+    segmented = materialized(join_keys(activity, t.user_countries(spark, folder), ["user_id"], how="left"), "growth_by_country_weekly")
+    return growth_components_from_activity(segmented, spec.with_by("country")).select("country", "period", *REPORT_COLUMNS)

@@ -513,3 +513,24 @@ ACTION_DEFECT_COUNTS_SQL = (
     "SELECT 'late_arrival', count_if(received_at > acted_at + INTERVAL 24 HOUR) FROM f) "
     "SELECT defect, CAST(rows AS BIGINT) AS rows, CAST(rows AS DOUBLE) / total AS share FROM d, n"
 )
+REPORTED_SIGHTINGS_BY_COHORT_SQL = (
+    "WITH ev AS (SELECT user_id, CAST(date_trunc('month', acted_at) AS DATE) AS p, " + CLEAN_ACTION + " AS a, sighting_id "
+    "FROM user_actions WHERE user_id IS NOT NULL AND acted_at IS NOT NULL), "
+    "coh AS (SELECT user_id, MIN(p) AS c FROM ev GROUP BY user_id), "
+    "m AS (SELECT coh.c AS cohort, ev.p AS period, CAST(COUNT(DISTINCT ev.sighting_id) AS BIGINT) AS reported_sightings "
+    "FROM ev JOIN coh USING (user_id) WHERE ev.a = 'report' GROUP BY 1, 2), "
+    "g AS (" + COHORT_GRID_SQL + "), "
+    "j AS (SELECT COALESCE(g.cohort, m.cohort) AS cohort, COALESCE(g.period, m.period) AS period, g.period_num, "
+    "m.reported_sightings FROM g FULL OUTER JOIN m ON g.cohort = m.cohort AND g.period = m.period), "
+    "b AS (SELECT cohort, reported_sightings AS base FROM m WHERE period = cohort) "
+    "SELECT j.cohort, j.period, j.period_num, j.reported_sightings, " + ratio("j.reported_sightings", "b.base")
+    + " AS perc_reported_sightings FROM j LEFT JOIN b ON b.cohort = j.cohort"
+)
+FIXED_28D_REVENUE_GROWTH_SQL = growth_sql(GROWTH, BOOKING_SOURCE, grain="28d_fixed", kind="amount")
+WEEKLY_GROWTH_BY_COUNTRY_SQL = growth_sql(
+    ["country", *GROWTH],
+    grain="7d",
+    segment="upper(regexp_replace(app_users.country, '^" + _EDGE + "|" + _EDGE + "$', '', 'g'))",
+    segment_name="country",
+    from_sql="user_actions LEFT JOIN app_users USING (user_id)",
+)

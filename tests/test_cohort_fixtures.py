@@ -141,3 +141,12 @@ def test_growth_stack_offsets(ledger):
     assert bars[(m(3), "resurrected")] == (12, 7)
     assert bars[(m(3), "expansion")] == (10, 19)
     assert bars[(m(3), "contraction")] == (-10, -5)
+
+
+def test_heatmap_display_rules_for_plain_labels(ledger):
+    table = cohort_table(ledger, AMOUNT, ["total", "per_user"])
+    totals = {(r["cohort"], r["period_num"]): r["display_text"] for r in cohort_heatmap_cells(table, "total").collect()}
+    assert totals[(m(1), 0)] == "30"
+    small = table.withColumn("ratio_small", F.col("per_user") / 100)
+    texts = {(r["cohort"], r["period_num"]): r for r in cohort_heatmap_cells(small, "ratio_small").collect()}
+    assert texts[(m(1), 0)]["display_text"] == "0.150" and texts[(m(1), 0)]["colour_value"] == 0.15

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import units_or_zero
 from ..spec import EventSpec
 from ..sources.tables import materialized
-from .keys import join_keys
+from .keys import lookup_join
 
 
 def unit_value(events: DataFrame, spec: EventSpec) -> Column:
@@ -81,12 +81,17 @@ def with_cohort(activity: DataFrame, spec: EventSpec) -> DataFrame:
     return activity.withColumn("cohort", F.min("period").over(w))
 
 
-def user_cohorts(events: DataFrame, spec: EventSpec) -> DataFrame:
-    """One row per segment and user with the user's ``cohort``."""
+def user_cohorts(events: DataFrame, spec: EventSpec, with_rows: bool = False) -> DataFrame:
+    """One row per segment and user with the user's ``cohort``.
+
+    With ``with_rows=True`` it also carries ``rows``, the user's counted rows,
+    from the same aggregate (used to find the heaviest users).
+    """
     ev = counted_events(events, spec)
-    return ev.groupBy(*spec.by, spec.user).agg(
-        F.min(spec.grain.start(F.col(spec.time))).alias("cohort")
-    )
+    aggs = [F.min(spec.grain.start(F.col(spec.time))).alias("cohort")]
+    if with_rows:
+        aggs.append(F.count(F.lit(1)).alias("rows"))
+    return ev.groupBy(*spec.by, spec.user).agg(*aggs)
 
 
 def tag_cohorts(events: DataFrame, spec: EventSpec, columns: list[str] | None = None) -> DataFrame:
@@ -94,8 +99,10 @@ def tag_cohorts(events: DataFrame, spec: EventSpec, columns: list[str] | None =
 
     The cohort is a minimum over all of a user's rows, so it is computed as an
     aggregate and joined back on the user (never as a window over raw events,
-    which would put all rows of a heavy user into one task). Adaptive
-    execution splits a skewed user partition of this join.
+    which would put all rows of a heavy user into one task). The join back is
+    a ``lookup_join``: the heaviest users, found from the row counts of that
+    same aggregate, get their cohort from a bounded broadcast and their rows
+    are spread over the shuffle instead of landing in one task.
     """
     ev = counted_events(events, spec)
     cols = columns if columns is not None else ev.columns
@@ -104,6 +111,7 @@ def tag_cohorts(events: DataFrame, spec: EventSpec, columns: list[str] | None =
         raise ValueError(f"input columns {sorted(clash)} clash with the added columns")
     extra = [c for c in spec.by if c not in cols]
     tagged = ev.select(*cols, *extra, spec.grain.start(F.col(spec.time)).alias("period"))
-    cohorts = user_cohorts(ev, spec)
-    joined = join_keys(tagged, cohorts, [*spec.by, spec.user])
+    keys = [*spec.by, spec.user]
+    cohorts = user_cohorts(ev, spec, with_rows=True)
+    joined = lookup_join(tagged, cohorts, keys, count_column="rows")
     return joined.select(*cols, *extra, "period", "cohort")

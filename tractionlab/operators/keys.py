@@ -46,3 +46,75 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     if how in ("left_semi", "semi", "left_anti", "anti"):
         rest_right = []
     return joined.select(*key_cols, *[F.col(c) for c in rest_left], *[F.col(c) for c in rest_right])
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    counts: DataFrame | None = None,
+    count_column: str = "rows",
+    hot_keys: int = 1000,
+    spread: int | None = None,
+) -> DataFrame:
+    """Left-join every row of ``rows`` to ``lookup``, which has at most one row per key.
+
+    A plain shuffle join sends all rows of one key to one task, so a key that
+    carries a third of all rows (one very active user, one popular place, or
+    the null key) would stall the job. Here the ``hot_keys`` keys with the most
+    rows are split off:
+
+    * their lookup rows, at most ``hot_keys`` of them, are broadcast and
+      attached to the rows without moving them;
+    * their rows still pass through the shuffle of the ordinary join (so the
+      plan has one join, not a union of two scans) but under a spread key
+      ``(key, 1 + hash(row) mod spread)`` that matches no lookup row and
+      scatters them over the shuffle partitions.
+
+    Every other key takes the ordinary shuffle join. The result is exactly
+    that of a left join: no row is dropped, sampled or capped, whatever the
+    choice of hot keys.
+
+    The rows per key come, in this order of preference, from a
+    ``count_column`` of ``lookup`` itself (when the lookup is an aggregate of
+    ``rows``, such as each user's first period and row count; the count is
+    not returned), from ``counts`` (columns ``keys`` and ``count_column``),
+    or from a map-side partial aggregate of ``rows`` by key. Columns of the
+    result: those of ``rows``, then the non-key columns of ``lookup``.
+    """
+    keys = list(keys)
+    if not keys:
+        raise ValueError("lookup_join needs at least one key")
+    counted_lookup = count_column in lookup.columns
+    values = [c for c in lookup.columns if c not in keys and c != count_column]
+    clash = set(values) & set(rows.columns)
+    if clash:
+        raise ValueError(f"lookup columns {sorted(clash)} are already in the rows")
+    spread = spread or max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    if counted_lookup:
+        hot = lookup.orderBy(F.col(count_column).desc()).limit(hot_keys).select(*keys, *values)
+        lookup = lookup.select(*keys, *values)
+    else:
+        if counts is None:
+            counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_column))
+        top = counts.orderBy(F.col(count_column).desc()).limit(hot_keys).select(*keys)
+        hot = join_keys(top, lookup, keys, how="left")
+    hot = hot.select(
+        *[F.col(k).alias(f"__hot_{i}") for i, k in enumerate(keys)],
+        F.lit(True).alias("__is_hot"),
+        *[F.col(c).alias(f"__hot_value_{i}") for i, c in enumerate(values)],
+    )
+    cond = None
+    for i, k in enumerate(keys):
+        c = F.col(k).eqNullSafe(F.col(f"__hot_{i}"))
+        cond = c if cond is None else cond & c
+    marked = rows.join(F.broadcast(hot), on=cond, how="left").drop(*[f"__hot_{i}" for i in range(len(keys))])
+    is_hot = F.coalesce(F.col("__is_hot"), F.lit(False))
+    row_hash = F.xxhash64(*[F.col(c) for c in rows.columns])
+    marked = marked.withColumn("__spread", F.when(is_hot, F.pmod(row_hash, F.lit(spread)) + 1).otherwise(0))
+    cold = lookup.withColumn("__spread", F.lit(0))
+    joined = join_keys(marked, cold, [*keys, "__spread"], how="left")
+    return joined.select(
+        *[F.col(c) for c in rows.columns],
+        *[F.when(is_hot, F.col(f"__hot_value_{i}")).otherwise(F.col(c)).alias(c) for i, c in enumerate(values)],
+    )

@@ -16,7 +16,7 @@ from ..operators.cohorts import (
     cohort_table,
     cohort_table_from_activity,
 )
-from ..operators.keys import join_keys
+from ..operators.keys import join_keys, lookup_join
 from ..operators.reports import (
     cohort_age_trends as _cohort_age_trends,
     cohort_heatmap_cells as _cohort_heatmap_cells,
@@ -204,13 +204,15 @@ def caller_metric_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     reported in the month, with its share of the cohort's first month. Any
     aggregate ``Column`` over cohort-tagged actions can take its place
     (``cohort_metric``); this one is first reduced to distinct (user, month,
-    sighting) so that only reduced rows are joined to the users' cohorts.
+    sighting) so that only reduced rows are joined to the users' cohorts, and
+    the most active users' cohorts come from a bounded broadcast.
     """
     counted = counted_events(t.actions(spark, folder), t.ACTIONS)
     reported = counted.where(clean_category(F.col("action")) == "report").select(
         "user_id", t.ACTIONS.grain.start(F.col("acted_at")).alias("period"), "sighting_id"
     ).distinct()
-    tagged = join_keys(reported, _user_cohorts(spark, folder), ["user_id"])
+    cohorts = user_cohorts(t.actions(spark, folder), t.ACTIONS, with_rows=True)
+    tagged = lookup_join(reported, cohorts, ["user_id"], count_column="rows")
     metric = cohort_metric(tagged, F.count_distinct("sighting_id"), "reported_sightings")
     attached = attach_metric(cohort_grid(spark, folder), metric, "reported_sightings")
     return attached.select(*GRID, "reported_sightings", "perc_reported_sightings")

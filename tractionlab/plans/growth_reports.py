@@ -22,7 +22,7 @@ from ..operators.growth import (
     lifecycle_status_counts as _lifecycle_status_counts,
     period_user_counts as _period_user_counts,
 )
-from ..operators.keys import join_keys
+from ..operators.keys import join_keys, lookup_join
 from ..operators.panel import user_amount_change as _user_amount_change
 from ..operators.panel import user_lifecycle_status as _user_lifecycle_status
 from ..operators.panel import user_period_panel as _user_period_panel
@@ -182,8 +182,14 @@ def growth_by_platform(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_growth_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly revenue growth per region of the booked place."""
-    events = join_keys(t.bookings(spark, folder), t.place_regions(spark, folder), ["place_id"], how="left")
+    """Monthly revenue growth per region of the booked place.
+
+    Bookings meet the place table before any rollup (the region depends on
+    the place, not the user), so the join is a ``lookup_join``: the busiest
+    places, the null place included, are attached from a bounded broadcast
+    and their bookings spread over the shuffle.
+    """
+    events = lookup_join(t.bookings(spark, folder), t.place_regions(spark, folder), ["place_id"])
     comps = growth_components(events, t.BOOKINGS.with_by("region"))
     return comps.select("region", "period", *REPORT_COLUMNS)
 

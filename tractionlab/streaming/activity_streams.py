@@ -4,21 +4,24 @@ Each job reads files as they land in a folder, with a declared schema, and
 keeps its progress in a checkpoint folder; stopping and restarting with the
 same checkpoint neither loses nor double-counts rows.
 
-* ``run_activity_rollup_stream`` keeps the user-month rollup of actions as a
-  stateful aggregation. There is no watermark: rows arriving months late
-  still update their own month, and the growth report is then derived from
-  the stored rollup (``streamed_growth``), so earlier months are revised.
+* ``run_activity_rollup_stream`` keeps the user-month rollup of actions.
+  Every micro-batch is rolled up on its own (a partial aggregate of just its
+  rows) and written to its own epoch folder; ``streamed_rollup`` sums those
+  partials per user and month. Rows arriving months late add to their own
+  month, and the growth report derived from the summed rollup
+  (``streamed_growth``) revises earlier months.
 * ``run_daily_action_stream`` keeps per day, action and user the number of
-  actions; ``streamed_daily_action_counts`` turns it into actions and distinct
-  acting users per day and action.
+  actions in the same way; ``streamed_daily_action_counts`` turns it into
+  actions and distinct acting users per day and action.
 * ``run_export_ingest_stream`` parses legacy export files as they land, with
   the same rules and quarantine as the batch load. A file is read whole into
   one micro-batch and each micro-batch is written to its own epoch folder, so
   every file is written exactly once, also after a restart.
 
-The state of the two aggregations is keyed by user and period (or day and
-action), so it grows with the number of active user-periods, not with the
-number of events.
+No stream keeps a state store: lateness of any age needs no watermark and
+no executor holds state that grows with the history. The stored partials
+grow with the active keys of each micro-batch, on shared storage, and the
+readers merge them with one partial-then-final aggregate.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ from ..operators.activity import counted_events, unit_value
 from ..operators.growth import growth_components_from_activity
 from ..sources.export_lines import LINES_SCHEMA, parse_export_lines
 from ..spec import EventSpec
-from .upsert_log import epoch_writer, latest_values
+from .upsert_log import epoch_writer, summed_deltas
 
 # Declared schema of the app's action log.
 ACTIONS_SCHEMA = (
@@ -64,17 +67,23 @@ def run_activity_rollup_stream(
     files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream keeping the user-period rollup of ``source`` in ``store``."""
-    events = counted_events(_source(spark, source, ACTIONS_SCHEMA, files_per_trigger), spec)
-    rollup = events.groupBy(*spec.by, spec.user, spec.grain.start(F.col(spec.time)).alias("period")).agg(
-        F.count(F.lit(1)).alias("events"), F.sum(unit_value(events, spec)).alias("units")
-    )
-    return _run(rollup, "update", checkpoint, epoch_writer(store), available_now)
+    """Start the stream adding each micro-batch's user-period rollup of ``source`` to ``store``."""
+    write = epoch_writer(store)
+
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        events = counted_events(batch, spec)
+        rollup = events.groupBy(*spec.by, spec.user, spec.grain.start(F.col(spec.time)).alias("period")).agg(
+            F.count(F.lit(1)).alias("events"), F.sum(unit_value(events, spec)).alias("units")
+        )
+        write(rollup, epoch_id)
+
+    rows = _source(spark, source, ACTIONS_SCHEMA, files_per_trigger)
+    return _run(rows, "append", checkpoint, sink, available_now)
 
 
 def streamed_rollup(spark: SparkSession, store: str, spec: EventSpec = MONTHLY_ACTIONS) -> DataFrame:
     """The current user-period rollup kept by ``run_activity_rollup_stream``."""
-    return latest_values(spark, store, [*spec.by, spec.user, "period"])
+    return summed_deltas(spark, store, [*spec.by, spec.user, "period"])
 
 
 def streamed_growth(spark: SparkSession, store: str, spec: EventSpec = MONTHLY_ACTIONS) -> DataFrame:
@@ -90,19 +99,23 @@ def run_daily_action_stream(
     files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream keeping actions per day, cleaned action and user in ``store``."""
-    rows = _source(spark, source, ACTIONS_SCHEMA, files_per_trigger).where(
-        F.col("user_id").isNotNull() & F.col("acted_at").isNotNull() & F.col("action").isNotNull()
-    )
-    counts = rows.groupBy(
-        F.to_date("acted_at").alias("day"), clean_category(F.col("action")).alias("action"), "user_id"
-    ).agg(F.count(F.lit(1)).alias("actions"))
-    return _run(counts, "update", checkpoint, epoch_writer(store), available_now)
+    """Start the stream adding each micro-batch's actions per day, cleaned action and user to ``store``."""
+    write = epoch_writer(store)
+
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        rows = batch.where(F.col("user_id").isNotNull() & F.col("acted_at").isNotNull() & F.col("action").isNotNull())
+        counts = rows.groupBy(
+            F.to_date("acted_at").alias("day"), clean_category(F.col("action")).alias("action"), "user_id"
+        ).agg(F.count(F.lit(1)).alias("actions"))
+        write(counts, epoch_id)
+
+    rows = _source(spark, source, ACTIONS_SCHEMA, files_per_trigger)
+    return _run(rows, "append", checkpoint, sink, available_now)
 
 
 def streamed_daily_action_counts(spark: SparkSession, store: str) -> DataFrame:
     """Actions and distinct acting users per day and action, from the stored stream."""
-    per_user = latest_values(spark, store, ["day", "action", "user_id"])
+    per_user = summed_deltas(spark, store, ["day", "action", "user_id"])
     return per_user.groupBy("day", "action").agg(
         F.sum("actions").cast("bigint").alias("actions"), F.count(F.lit(1)).alias("users")
     )

@@ -154,6 +154,17 @@ def cohort_heatmap_cells(spark: SparkSession, folder: str) -> DataFrame:
     return _cohort_heatmap_cells(table, "perc_unique_users", "period_num")
 
 
+def cohort_heatmap_cells_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Heat-map cells of revenue per paying user by monthly booking cohort and age.
+
+    The label is neither a share nor a user count, so its display text is
+    chosen by the mean over all cells: three decimals when that mean is below
+    5, whole numbers otherwise. The colour value is the value itself.
+    """
+    table = cohort_table(t.bookings(spark, folder), t.BOOKINGS, ["per_user"])
+    return _cohort_heatmap_cells(table, "per_user", "period_num")
+
+
 def cohort_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue retention curve of each monthly booking cohort plus the mean curve."""
     table = cohort_table(t.bookings(spark, folder), t.BOOKINGS, ["total"])

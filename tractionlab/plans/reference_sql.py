@@ -440,6 +440,19 @@ COHORT_HEATMAP_CELLS_SQL = (
     "CASE WHEN t.perc_unique_users IS NOT NULL THEN least(greatest(t.perc_unique_users, 0.0), 2.0) END AS colour_value "
     "FROM t JOIN s USING (cohort)"
 )
+# Revenue per paying user: text has three decimals when the mean over all
+# cells is below 5, otherwise it is a whole number.
+REVENUE_HEATMAP_CELLS_SQL = (
+    "WITH t AS (" + cohort_sql([*GRID, "unique_users", "per_user"], BOOKING_SOURCE, kind="amount") + "), "
+    "s AS (SELECT cohort, unique_users AS cohort_size FROM t WHERE period_num = 0), "
+    "m AS (SELECT avg(per_user) AS mean_value FROM t) "
+    "SELECT t.cohort, t.period_num, CAST(t.per_user AS DOUBLE) AS value, CAST(s.cohort_size AS BIGINT) AS cohort_size, "
+    "CASE WHEN t.per_user IS NULL THEN NULL "
+    "WHEN m.mean_value < 5 THEN printf('%.3f', round_even(t.per_user, 3)) "
+    "ELSE CAST(CAST(round_even(t.per_user, 0) AS BIGINT) AS VARCHAR) END AS display_text, "
+    "CAST(t.per_user AS DOUBLE) AS colour_value "
+    "FROM t LEFT JOIN s USING (cohort) CROSS JOIN m"
+)
 COHORT_CUSTOM_METRIC_SQL = (
     "WITH g AS (" + COHORT_GRID_SQL + "), "
     "m AS (SELECT CAST(cohort AS DATE) AS cohort, CAST(period AS DATE) AS period, value FROM cohort_kpis "

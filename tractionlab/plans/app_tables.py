@@ -59,3 +59,8 @@ def user_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 def place_regions(spark: SparkSession, folder: str) -> DataFrame:
     return safe_places(spark, folder).select("place_id", "region")
+
+
+def with_clean_channel(df: DataFrame) -> DataFrame:
+    """Bookings with ``channel`` trimmed and lower case (``' web'`` and ``'App'`` join ``web`` and ``app``)."""
+    return df.withColumn("channel", clean_category(F.col("channel")))

@@ -194,6 +194,18 @@ def revenue_growth_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return comps.select("region", "period", *REPORT_COLUMNS)
 
 
+def revenue_growth_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue growth per booking channel.
+
+    The channel belongs to each booking, not to the user, so it is a segment
+    of the rollup itself: a user paying through the app and later through the
+    web is new to the web channel then, and each channel has its own month
+    axis.
+    """
+    comps = growth_components(t.with_clean_channel(t.bookings(spark, folder)), t.BOOKINGS.with_by("channel"))
+    return comps.select("channel", "period", *REPORT_COLUMNS)
+
+
 def revenue_growth_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly revenue growth with gross retention, quick ratio and net churn."""
     report = growth_accounting(t.bookings(spark, folder), t.BOOKINGS.with_grain("7d"))

@@ -298,6 +298,9 @@ GROWTH_BY_PLATFORM_SQL = growth_sql(
     segment_name="platform",
     from_sql="user_actions LEFT JOIN app_users USING (user_id)",
 )
+REVENUE_GROWTH_BY_CHANNEL_SQL = growth_sql(
+    ["channel", *GROWTH], BOOKING_SOURCE, kind="amount", segment=clean_sql("channel"), segment_name="channel"
+)
 REVENUE_GROWTH_BY_REGION_SQL = growth_sql(
     ["region", *GROWTH],
     BOOKING_SOURCE,

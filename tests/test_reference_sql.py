@@ -98,6 +98,7 @@ CASES = {
     "growth_by_country_weekly": (gr.growth_by_country_weekly, sql.WEEKLY_GROWTH_BY_COUNTRY_SQL),
     "cohort_heatmap_cells_revenue": (cr.cohort_heatmap_cells_revenue, sql.REVENUE_HEATMAP_CELLS_SQL),
     "revenue_growth_by_channel": (gr.revenue_growth_by_channel, sql.REVENUE_GROWTH_BY_CHANNEL_SQL),
+    "cohort_ltv_per_user": (cr.cohort_ltv_per_user, sql.COHORT_LTV_PER_USER_SQL),
 }
 
 # The copy with nulls, repeated rows and repeated keys runs the reports most
@@ -108,6 +109,7 @@ ODD_CASES = (
     "cohorts_by_country", "cohort_custom_metric", "cohort_variety_monthly", "dedupe_actions", "bookings_latest",
     "validate_user_actions", "user_amount_change", "lifecycle_status_counts", "activity_by_month_action",
     "caller_metric_by_cohort", "cohort_heatmap_cells_revenue", "revenue_growth_by_channel",
+    "cohort_ltv_per_user",
 )
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.numeric import ratio
 from ..functions.text import clean_category
 from ..operators.activity import counted_events, user_cohorts, user_period_activity
 from ..operators.axis import period_axis
@@ -104,6 +105,22 @@ def revenue_cohorts_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return stored(spark, table, fresh_folder(spark, "revenue_cohorts_monthly"))
 
 
+def cohort_ltv_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime value to date per acquired user of each monthly booking cohort.
+
+    The cohort's cumulative revenue divided by the number of users it started
+    with (its first month's paying users), not by the users still paying, so
+    users who lapse keep pulling the value down as they do in a customer
+    lifetime value. Null where the cumulative revenue is null (an empty cell).
+    The cohort size comes from a window per cohort over the cohort's own
+    cells, at most one row per axis month.
+    """
+    table = cohort_table(t.bookings(spark, folder), t.BOOKINGS, ["accum", "unique_users"])
+    first = Window.partitionBy("cohort").orderBy("period_num")
+    sized = table.withColumn("cohort_size", F.first("unique_users").over(first))
+    return sized.select(*GRID, "accum", "cohort_size", ratio(F.col("accum"), F.col("cohort_size")).alias("ltv_per_user"))
+
+
 def user_retention_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly action cohorts in long form: active users and retention."""
     table = cohort_table(t.actions(spark, folder), t.ACTIONS.with_grain("7d"), ["unique_users"])

@@ -456,6 +456,12 @@ REVENUE_HEATMAP_CELLS_SQL = (
     "CAST(t.per_user AS DOUBLE) AS colour_value "
     "FROM t LEFT JOIN s USING (cohort) CROSS JOIN m"
 )
+COHORT_LTV_PER_USER_SQL = (
+    "WITH t AS (" + cohort_sql([*GRID, "accum", "unique_users"], BOOKING_SOURCE, kind="amount") + "), "
+    "s AS (SELECT cohort, unique_users AS cohort_size FROM t WHERE period_num = 0) "
+    "SELECT t.cohort, t.period, t.period_num, t.accum, CAST(s.cohort_size AS BIGINT) AS cohort_size, "
+    + ratio("t.accum", "s.cohort_size") + " AS ltv_per_user FROM t LEFT JOIN s USING (cohort)"
+)
 COHORT_CUSTOM_METRIC_SQL = (
     "WITH g AS (" + COHORT_GRID_SQL + "), "
     "m AS (SELECT CAST(cohort AS DATE) AS cohort, CAST(period AS DATE) AS period, value FROM cohort_kpis "

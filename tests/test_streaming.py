@@ -94,3 +94,23 @@ def test_cohort_refresh_moves_users_to_earlier_cohorts(spark):
     assert _rows(got, cols) == _rows(want, cols)
     # User 2 moved from the February cohort to January, which leaves February empty.
     assert got.where(F.col("cohort") == dt.date(2021, 2, 1)).count() == 0
+
+
+def test_replayed_micro_batch_is_not_counted_twice(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, store, ckpt = (os.path.join(root, x) for x in ("landing", "store", "ckpt"))
+    for i in range(3):
+        _batch(spark, i).coalesce(1).write.mode("append").parquet(landing)
+    run_activity_rollup_stream(spark, landing, store, ckpt).awaitTermination()
+    last = max(int(n) for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit())
+    # As if the job died after writing the last batch but before committing it:
+    # the restarted stream runs that batch again into the same epoch folder.
+    for name in (str(last), f".{last}.crc"):
+        marker = os.path.join(ckpt, "commits", name)
+        if os.path.exists(marker):
+            os.remove(marker)
+    run_activity_rollup_stream(spark, landing, store, ckpt).awaitTermination()
+    assert os.path.exists(os.path.join(ckpt, "commits", str(last)))
+    got = streamed_growth(spark, store)
+    want = growth_components(_all(spark), SPEC)
+    assert _rows(got, ["period", *REPORT_COLUMNS]) == _rows(want, ["period", *REPORT_COLUMNS])

@@ -21,6 +21,7 @@ from .operators.growth import (
     growth_components_from_activity,
 )
 from .operators.activity import tag_cohorts, user_period_activity
+from .operators.keys import lookup_join
 from .spec import EventSpec
 
 __all__ = [
@@ -35,6 +36,7 @@ __all__ = [
     "growth_accounting",
     "growth_components",
     "growth_components_from_activity",
+    "lookup_join",
     "tag_cohorts",
     "user_period_activity",
 ]

@@ -114,3 +114,16 @@ def test_replayed_micro_batch_is_not_counted_twice(spark):
     got = streamed_growth(spark, store)
     want = growth_components(_all(spark), SPEC)
     assert _rows(got, ["period", *REPORT_COLUMNS]) == _rows(want, ["period", *REPORT_COLUMNS])
+
+
+def test_growth_refresh_starting_with_an_empty_batch(spark):
+    root = tempfile.mkdtemp(prefix="refresh-")
+    empty = spark.createDataFrame([], ACTIONS_SCHEMA)
+    assert stored_report(spark, root) is None
+    refresh_growth(spark, root, 0, empty, SPEC)
+    assert stored_report(spark, root).count() == 0
+    for i in range(3):
+        refresh_growth(spark, root, i + 1, _batch(spark, i), SPEC)
+    refresh_growth(spark, root, 4, empty, SPEC)
+    want = growth_components(_all(spark), SPEC)
+    assert _rows(stored_report(spark, root), ["period", *REPORT_COLUMNS]) == _rows(want, ["period", *REPORT_COLUMNS])

@@ -3,16 +3,20 @@
 A refresh folder holds:
 
 ``rollup/batch=<n>``    the user-period rollup of batch ``n`` alone
+``merged/batch=<n>``    the rollup of every batch up to ``n``
 ``report/batch=<n>``    the stored report after batch ``n``
 ``commits/batch=<n>``   a one-row marker written after the report
 
 A batch is merged by writing its rollup delta (overwrite, so a rerun writes
-the same files), summing the deltas of all committed batches and itself into
-the current rollup, recomputing the report only for the periods the batch can
-change, and writing the merged report and then the commit marker. Batches at
-or below the last commit are skipped, so rerunning a batch changes nothing and
-a restarted job resumes after the last merged batch. Nothing reads raw
-events twice: each batch is rolled up once and later work reads rollups.
+the same files), adding it to the merged rollup of the last committed batch
+(one aggregate over two rollup-sized tables, so the cost of a batch does not
+grow with the number of batches before it), recomputing the report only for
+the periods the batch can change, and writing the merged report and then the
+commit marker. Batches at or below the last commit are skipped, so rerunning
+a batch changes nothing and a restarted job resumes after the last merged
+batch; a batch that failed before its commit is merged again from the same
+committed state. Nothing reads raw events twice: each batch is rolled up once
+and later work reads rollups.
 
 Growth: a late row for period ``p`` changes ``p`` and, through the previous
 period of every user, the periods after it; periods before ``p`` keep their
@@ -30,7 +34,7 @@ from pyspark.sql import functions as F
 
 from ..operators.activity import user_period_activity
 from ..operators.cohorts import cohort_table_from_activity
-from ..operators.growth import growth_components_since
+from ..operators.growth import growth_components_from_activity, growth_components_since
 from ..operators.keys import join_keys
 from ..spec import EventSpec
 
@@ -55,11 +59,17 @@ def _commit(spark: SparkSession, root: str, batch: int) -> None:
     marker.write.mode("overwrite").parquet(os.path.join(root, "commits", f"batch={batch}"))
 
 
-def _rollup_through(spark: SparkSession, root: str, batch: int, spec: EventSpec) -> DataFrame:
-    deltas = spark.read.parquet(os.path.join(root, "rollup")).where(F.col("batch") <= batch)
-    return deltas.groupBy(*spec.by, spec.user, "period").agg(
-        F.sum("events").alias("events"), F.sum("units").alias("units")
-    )
+def _merged_rollup(spark: SparkSession, root: str, batch: int, last: int | None, spec: EventSpec) -> DataFrame:
+    """The rollup of every batch up to ``batch``: the last merged rollup plus this batch's delta; stored."""
+    keys = [*spec.by, spec.user, "period"]
+    cols = [*keys, "events", "units"]
+    parts = spark.read.parquet(os.path.join(root, "rollup", f"batch={batch}")).select(*cols)
+    if last is not None:
+        parts = parts.unionByName(spark.read.parquet(os.path.join(root, "merged", f"batch={last}")).select(*cols))
+    merged = parts.groupBy(*keys).agg(F.sum("events").alias("events"), F.sum("units").alias("units"))
+    path = os.path.join(root, "merged", f"batch={batch}")
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _report(spark: SparkSession, root: str, batch: int) -> DataFrame:
@@ -85,16 +95,16 @@ def refresh_growth(spark: SparkSession, root: str, batch: int, events: DataFrame
     if last is not None and batch <= last:
         return _report(spark, root, last)
     earliest = _write_delta(spark, root, batch, events, spec)
+    rollup = _merged_rollup(spark, root, batch, last, spec)
     previous = None if last is None else _report(spark, root, last)
     if earliest is None:
-        merged = previous
+        # An empty batch changes no period; the first one starts an empty report.
+        merged = previous if previous is not None else growth_components_from_activity(rollup, spec)
     else:
-        rollup = _rollup_through(spark, root, batch, spec)
         changed = growth_components_since(rollup, spec, earliest)
         kept = None if previous is None else previous.where(F.col("period") < F.lit(earliest))
         merged = changed if kept is None else kept.unionByName(changed)
-    if merged is not None:
-        merged.write.mode("overwrite").parquet(os.path.join(root, "report", f"batch={batch}"))
+    merged.write.mode("overwrite").parquet(os.path.join(root, "report", f"batch={batch}"))
     _commit(spark, root, batch)
     return _report(spark, root, batch)
 
@@ -110,7 +120,7 @@ def refresh_cohorts(
     if last is not None and batch <= last:
         return _report(spark, root, last)
     _write_delta(spark, root, batch, events, spec)
-    fresh = cohort_table_from_activity(_rollup_through(spark, root, batch, spec), spec, how)
+    fresh = cohort_table_from_activity(_merged_rollup(spark, root, batch, last, spec), spec, how)
     keys = [*spec.by, *COHORT_KEYS]
     if last is None:
         merged = fresh

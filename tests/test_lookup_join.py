@@ -76,3 +76,20 @@ def test_counts_carried_by_the_lookup(spark):
     assert got.columns == ["user", "v", "first_v"]
     firsts = {"u": 0, "v": 1, "w": 2}
     assert Counter(tuple(r) for r in got.collect()) == Counter((u, v, firsts[u]) for u, v in rows)
+
+
+def test_exact_copies_of_a_hot_row_are_spread(spark):
+    # One row delivered 6400 times, over 64 input splits: copies within a
+    # split share a salt, so they scatter split by split.
+    df = spark.createDataFrame([("hot", 7)] * 6400 + [("cold", 0)], "key string, v int").repartition(64)
+    lk = spark.createDataFrame([("hot", 1), ("cold", 2)], "key string, w int")
+    got = lookup_join(df, lk, ["key"], hot_keys=1)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = got.rdd.glom().map(len).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == 6401
+    assert sum(1 for n in sizes if n) >= 6
+    assert max(sizes) < 3200
+    assert Counter(tuple(r) for r in got.collect()) == Counter([("hot", 7, 1)] * 6400 + [("cold", 0, 2)])

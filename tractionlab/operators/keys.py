@@ -48,6 +48,11 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return joined.select(*key_cols, *[F.col(c) for c in rest_left], *[F.col(c) for c in rest_right])
 
 
+# Salt values for the rows of hot keys: far more than any shuffle has
+# partitions, so hot rows spread as evenly as distinct keys would.
+SPREAD = 1 << 30
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -68,8 +73,11 @@ def lookup_join(
       attached to the rows without moving them;
     * their rows still pass through the shuffle of the ordinary join (so the
       plan has one join, not a union of two scans) but under a spread key
-      ``(key, 1 + hash(row) mod spread)`` that matches no lookup row and
-      scatters them over the shuffle partitions.
+      ``(key, 1 + hash(input split, row) mod spread)`` that matches no lookup
+      row and scatters them over the shuffle partitions. The input split is
+      part of the hash so that even exact copies of one row, which hash
+      alike, are scattered split by split; both are fixed for a given input,
+      so a retried task sends its rows where the first attempt did.
 
     Every other key takes the ordinary shuffle join. The result is exactly
     that of a left join: no row is dropped, sampled or capped, whatever the
@@ -90,7 +98,7 @@ def lookup_join(
     clash = set(values) & set(rows.columns)
     if clash:
         raise ValueError(f"lookup columns {sorted(clash)} are already in the rows")
-    spread = spread or max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    spread = spread or SPREAD
     if counted_lookup:
         hot = lookup.orderBy(F.col(count_column).desc()).limit(hot_keys).select(*keys, *values)
         lookup = lookup.select(*keys, *values)
@@ -110,7 +118,7 @@ def lookup_join(
         cond = c if cond is None else cond & c
     marked = rows.join(F.broadcast(hot), on=cond, how="left").drop(*[f"__hot_{i}" for i in range(len(keys))])
     is_hot = F.coalesce(F.col("__is_hot"), F.lit(False))
-    row_hash = F.xxhash64(*[F.col(c) for c in rows.columns])
+    row_hash = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in rows.columns])
     marked = marked.withColumn("__spread", F.when(is_hot, F.pmod(row_hash, F.lit(spread)) + 1).otherwise(0))
     cold = lookup.withColumn("__spread", F.lit(0))
     joined = join_keys(marked, cold, [*keys, "__spread"], how="left")

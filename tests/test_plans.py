@@ -1,5 +1,7 @@
 """Plan shape: built-in expressions only, pruned scans, raw events read once."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -12,7 +14,10 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 
 
 def plan_text(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize(

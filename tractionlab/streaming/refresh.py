@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,19 +40,15 @@ from ..operators.keys import join_keys
 from ..spec import EventSpec
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def last_committed(spark: SparkSession, root: str) -> int | None:
-    """The last merged batch, or None before the first."""
-    commits = os.path.join(root, "commits")
-    if not _exists(spark, commits):
-        return None
-    return spark.read.parquet(commits).agg(F.max("batch")).first()[0]
+    """The last merged batch, or None before the first (no commit folder yet)."""
+    try:
+        commits = spark.read.parquet(os.path.join(root, "commits"))
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return commits.agg(F.max("batch")).first()[0]
 
 
 def _commit(spark: SparkSession, root: str, batch: int) -> None:

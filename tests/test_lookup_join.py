@@ -66,6 +66,8 @@ def test_lookup_column_clash_is_rejected(spark):
     lk = spark.createDataFrame([("a", 2)], "key string, w int")
     with pytest.raises(ValueError):
         lookup_join(df, lk, ["key"])
+    with pytest.raises(ValueError):
+        lookup_join(df, lk.withColumnRenamed("w", "x"), ["key"], hot_keys=-1)
 
 
 def test_counts_carried_by_the_lookup(spark):

@@ -93,6 +93,8 @@ def lookup_join(
     keys = list(keys)
     if not keys:
         raise ValueError("lookup_join needs at least one key")
+    if hot_keys < 0:
+        raise ValueError("hot_keys must be 0 or more")
     counted_lookup = count_column in lookup.columns
     values = [c for c in lookup.columns if c not in keys and c != count_column]
     clash = set(values) & set(rows.columns)

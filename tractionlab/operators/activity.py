@@ -101,8 +101,10 @@ def tag_cohorts(events: DataFrame, spec: EventSpec, columns: list[str] | None =
     aggregate and joined back on the user (never as a window over raw events,
     which would put all rows of a heavy user into one task). The join back is
     a ``lookup_join``: the heaviest users, found from the row counts of that
-    same aggregate, get their cohort from a bounded broadcast and their rows
-    are spread over the shuffle instead of landing in one task.
+    same aggregate (stored once under the shared folder, one row per user),
+    get their cohort from a bounded broadcast and their rows are spread over
+    the shuffle instead of landing in one task. The events are scanned twice:
+    once narrowly for the per-user aggregate, once for the tagged rows.
     """
     ev = counted_events(events, spec)
     cols = columns if columns is not None else ev.columns
@@ -112,6 +114,8 @@ def tag_cohorts(events: DataFrame, spec: EventSpec, columns: list[str] | None =
     extra = [c for c in spec.by if c not in cols]
     tagged = ev.select(*cols, *extra, spec.grain.start(F.col(spec.time)).alias("period"))
     keys = [*spec.by, spec.user]
-    cohorts = user_cohorts(ev, spec, with_rows=True)
+    # Stored once: both the hot-user top-k and the join read it, and without
+    # storing Catalyst would compute each from its own scan of the events.
+    cohorts = materialized(user_cohorts(ev, spec, with_rows=True), "user_cohorts")
     joined = lookup_join(tagged, cohorts, keys, count_column="rows")
     return joined.select(*cols, *extra, "period", "cohort")

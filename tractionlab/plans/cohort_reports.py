@@ -239,7 +239,7 @@ def caller_metric_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     reported = counted.where(clean_category(F.col("action")) == "report").select(
         "user_id", t.ACTIONS.grain.start(F.col("acted_at")).alias("period"), "sighting_id"
     ).distinct()
-    cohorts = user_cohorts(t.actions(spark, folder), t.ACTIONS, with_rows=True)
+    cohorts = materialized(user_cohorts(t.actions(spark, folder), t.ACTIONS, with_rows=True), "user_cohorts")
     tagged = lookup_join(reported, cohorts, ["user_id"], count_column="rows")
     metric = cohort_metric(tagged, F.count_distinct("sighting_id"), "reported_sightings")
     attached = attach_metric(cohort_grid(spark, folder), metric, "reported_sightings")

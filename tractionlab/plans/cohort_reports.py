@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import ratio
 from ..functions.text import clean_category
-from ..operators.activity import counted_events, user_cohorts, user_period_activity
+from ..operators.activity import counted_events, user_period_activity
 from ..operators.axis import period_axis
 from ..operators.cohorts import (
     attach_metric,
@@ -31,12 +31,21 @@ from . import app_tables as t
 GRID = ("cohort", "period", "period_num")
 
 
-def cohort_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Every monthly action cohort with every later axis month and its age."""
+def _grid_and_users(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The monthly action cohort grid, and each user's cohort and counted rows.
+
+    Both come from one stored user-month rollup, so the raw actions are
+    scanned once for them; the per-user table is one row per user.
+    """
     activity = user_period_activity(t.actions(spark, folder), t.ACTIONS, materialize=True)
     axis = period_axis(activity, (), t.ACTIONS.grain)
-    cohorts = activity.groupBy("user_id").agg(F.min("period").alias("cohort")).select("cohort").distinct()
-    return _cohort_grid(axis, cohorts, ())
+    users = activity.groupBy("user_id").agg(F.min("period").alias("cohort"), F.sum("events").alias("rows"))
+    return _cohort_grid(axis, users.select("cohort").distinct(), ()), users
+
+
+def cohort_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every monthly action cohort with every later axis month and its age."""
+    return _grid_and_users(spark, folder)[0]
 
 
 def cohort_unique_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,26 +211,23 @@ def cohort_custom_metric(spark: SparkSession, folder: str) -> DataFrame:
     return attached.select(*GRID, "value", "perc_value")
 
 
-def _user_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    """(user_id, cohort) of every user with counted actions."""
-    return user_cohorts(t.actions(spark, folder), t.ACTIONS)
-
-
 def cohort_variety_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Mean distinct action kinds per active user in each monthly cohort cell.
 
     Actions are first reduced to distinct (user, month, kind) with a map-side
     partial aggregate; only those rows are joined to the users' cohorts, so
-    no raw event crosses a join.
+    no raw event crosses a join. The cohorts come from the grid's stored
+    rollup, so the actions are scanned twice in all (rollup and kinds).
     """
     counted = counted_events(t.actions(spark, folder), t.ACTIONS)
     kinds = counted.select(
         "user_id", t.ACTIONS.grain.start(F.col("acted_at")).alias("period"), clean_category(F.col("action")).alias("kind")
     ).distinct()
     per_user = kinds.groupBy("user_id", "period").agg(F.count("kind").alias("kinds"))
-    tagged = join_keys(per_user, _user_cohorts(spark, folder), ["user_id"])
+    grid, users = _grid_and_users(spark, folder)
+    tagged = join_keys(per_user, users.select("user_id", "cohort"), ["user_id"])
     metric = tagged.groupBy("cohort", "period").agg(F.avg("kinds").alias("variety"))
-    attached = attach_metric(cohort_grid(spark, folder), metric, "variety")
+    attached = attach_metric(grid, metric, "variety")
     return attached.select(*GRID, "variety", "perc_variety")
 
 
@@ -239,10 +245,10 @@ def caller_metric_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     reported = counted.where(clean_category(F.col("action")) == "report").select(
         "user_id", t.ACTIONS.grain.start(F.col("acted_at")).alias("period"), "sighting_id"
     ).distinct()
-    cohorts = materialized(user_cohorts(t.actions(spark, folder), t.ACTIONS, with_rows=True), "user_cohorts")
-    tagged = lookup_join(reported, cohorts, ["user_id"], count_column="rows")
+    grid, users = _grid_and_users(spark, folder)
+    tagged = lookup_join(reported, users, ["user_id"], count_column="rows")
     metric = cohort_metric(tagged, F.count_distinct("sighting_id"), "reported_sightings")
-    attached = attach_metric(cohort_grid(spark, folder), metric, "reported_sightings")
+    attached = attach_metric(grid, metric, "reported_sightings")
     return attached.select(*GRID, "reported_sightings", "perc_reported_sightings")
 
 

@@ -4,17 +4,11 @@ Each micro-batch is written to its own folder ``epoch=<id>`` with overwrite,
 so replaying an epoch after a failure or restart rewrites the same files: the
 sink is idempotent and every epoch is applied exactly once.
 
-Two ways to read such a log back:
-
-* ``summed_deltas``: each epoch holds a partial aggregate of its own rows
-  (additive values such as counts and sums); the current table is the sum
-  per key over all epochs. Streams written this way keep no state store at
-  all, so late rows of any age simply add to their own key.
-* ``latest_values``: each epoch holds the full current value of the keys it
-  touched (what a stateful aggregation emits in ``update`` mode); the
-  current table is the latest epoch's row per key.
-
-Both reads are aggregates with a map-side partial step, never windows.
+Each epoch holds a partial aggregate of its own rows (additive values such
+as counts and sums), and ``summed_deltas`` reads the current table back as
+the sum per key over all epochs, with a map-side partial step. Streams
+written this way keep no state store at all, so late rows of any age simply
+add to their own key.
 """
 
 from __future__ import annotations
@@ -38,18 +32,6 @@ def epoch_writer(store: str, partition_by: Sequence[str] = ()) -> Callable[[Data
     return write
 
 
-def latest_values(spark: SparkSession, store: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """The current value of every key: the row of its latest epoch."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(f"{schema}, epoch bigint")
-    log = reader.parquet(store)
-    values = [c for c in log.columns if c not in (*keys, "epoch")]
-    packed = F.struct(F.col("epoch"), *[F.col(c) for c in values])
-    latest = log.groupBy(*keys).agg(F.max(packed).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 def summed_deltas(spark: SparkSession, store: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
     """The current value of every key: its additive columns summed over all epochs."""
     reader = spark.read

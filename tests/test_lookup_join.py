@@ -4,6 +4,8 @@ import random
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tractionlab.operators.keys import lookup_join
 
@@ -95,3 +97,19 @@ def test_exact_copies_of_a_hot_row_are_spread(spark):
     assert sum(1 for n in sizes if n) >= 6
     assert max(sizes) < 3200
     assert Counter(tuple(r) for r in got.collect()) == Counter([("hot", 7, 1)] * 6400 + [("cold", 0, 2)])
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["a", "b", "c", "z", None]), st.sampled_from([1, 2, None]), st.integers(0, 3)), max_size=60),
+    present=st.sets(st.tuples(st.sampled_from(["a", "b", "c", None]), st.sampled_from([1, 2, None])), max_size=8),
+    hot_keys=st.integers(0, 4),
+    spread=st.sampled_from([None, 1, 3]),
+)
+def test_any_split_equals_plain_left_join(spark, rows, present, hot_keys, spread):
+    df = spark.createDataFrame(rows, "k1 string, k2 int, v int")
+    table = {key: i for i, key in enumerate(sorted(present, key=str))}
+    lk = spark.createDataFrame([(a, b, w) for (a, b), w in table.items()], "k1 string, k2 int, w int")
+    got = lookup_join(df, lk, ["k1", "k2"], hot_keys=hot_keys, spread=spread)
+    want = Counter((a, b, v, table.get((a, b))) for a, b, v in rows)
+    assert Counter(tuple(r) for r in got.collect()) == want

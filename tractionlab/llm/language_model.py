@@ -113,26 +113,20 @@ def learn_ngrams(texts: DataFrame, sample: int = 2000) -> NgramModel:
     seen.pop(" ", None)
     alphabet = "".join(sorted(c for c, _ in seen.most_common(SYMBOLS - 17)))
 
-    grams = materialized(count_ngrams(texts, alphabet), "ngrams")
-    least = (grams.agg(F.sum("n")).first()[0] or 0) / STATES
-    ends = F.col("gram").bitwiseAND(F.element_at(F.lit([64**k - 1 for k in range(1, MEMORY + 2)]), F.col("length") + 1))
-    before = F.call_function("shiftright", "gram", 6 * F.col("length") + 6).bitwiseAND(63)
-    variety = F.call_function("shiftleft", F.lit(1).cast("bigint"), before.cast("int"))
-    by_length = grams.select("n", "gram", F.explode(F.lit(list(range(MEMORY + 1)))).alias("length"))
-    counted = by_length.groupBy("length", ends.alias("gram")).agg(F.sum("n").alias("all"), F.bit_count(F.bit_or(variety)).cast("bigint").alias("kinds"))
-    one = F.struct(
-        F.col("gram").bitwiseAND(63).alias("symbol"), F.when(F.col("length") == MEMORY, F.col("all")).otherwise(F.col("kinds")).alias("n")
-    )
-    followed = counted.groupBy("length", F.shiftright("gram", 6).alias("context")).agg(F.sum("all").alias("total"), F.collect_list(one).alias("next"))
-    found = followed.where(F.col("total") >= least).select("length", "context", F.inline("next")).toArrow()
-    found = found.sort_by([("length", "ascending"), ("context", "ascending"), ("symbol", "ascending")])
-    length, *columns = (found[c].to_numpy() for c in ("length", "context", "symbol", "n"))
-    contexts = []
-    for k in range(MEMORY + 1):
-        context, symbol, n = (c[length == k] for c in columns)
-        names, rows = np.unique(context, return_inverse=True)
-        contexts.append((names, rows.astype(np.int32), symbol.astype(np.uint8), n))
-    return NgramModel(alphabet, contexts)
+    # "n" counts an n-gram's places; "kinds" how many symbols were seen before it, which
+    # says more of how well it fits a new context. The longest n-grams have places only.
+    grams = materialized(count_ngrams(texts, alphabet).withColumn("kinds", F.col("n")), "ngrams")
+    least, contexts = (grams.agg(F.sum("n")).first()[0] or 0) / STATES, []
+    for length in range(MEMORY, -1, -1):
+        context = F.shiftright("gram", 6).alias("context")
+        states = grams.groupBy(context).agg(F.sum("n").alias("total")).where(F.col("total") >= least).select("context")
+        followed = grams.select(context, F.col("gram").bitwiseAND(63).alias("symbol"), "kinds").join(F.broadcast(states), "context")
+        found = followed.toArrow().sort_by([("context", "ascending"), ("symbol", "ascending")])
+        names, rows = np.unique(found["context"].to_numpy(), return_inverse=True)
+        contexts.append((names, rows.astype(np.int32), found["symbol"].to_numpy().astype(np.uint8), found["kinds"].to_numpy()))
+        shorter = F.col("gram").bitwiseAND(64**length - 1).alias("gram")
+        grams = materialized(grams.groupBy(shorter).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")), "ngrams") if length else grams
+    return NgramModel(alphabet, contexts[::-1])
 
 
 def discounts(n: np.ndarray) -> np.ndarray:

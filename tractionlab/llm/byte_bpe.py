@@ -23,6 +23,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractionlab.llm.frames import each
+
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -62,15 +64,8 @@ def encode_texts(
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoding(ranks.value, pattern)
         for texts in batches:
-            yield pa.array(
-                [
-                    None
-                    if t is None
-                    else b"".join(np.array(encoder.encode_ordinary(p), dtype="<u4").tobytes() for p in parts(t))
-                    for t in texts.to_pylist()
-                ],
-                pa.binary(),
-            )
+            ids = [b"".join(np.array(encoder.encode_ordinary(p), "<u4").tobytes() for p in parts(t)) for t in each(texts)]
+            yield pa.array(ids, pa.binary(), mask=texts.is_null().to_numpy(zero_copy_only=False))
 
     return df.withColumn(output, F.arrow_udf(encode, "binary")(df[text]))
 
@@ -86,9 +81,7 @@ def decode_ids(df: DataFrame, rank_file: str, ids: str = "ids", output: str = "d
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoding(ranks.value, SPLIT_PATTERN)
         for packed in batches:
-            yield pa.array(
-                [None if p is None else encoder.decode_bytes(np.frombuffer(p, "<u4").tolist()) for p in packed.to_pylist()],
-                pa.binary(),
-            )
+            values = (p.as_py() for p in packed)
+            yield pa.array([None if p is None else encoder.decode_bytes(np.frombuffer(p, "<u4").tolist()) for p in values], pa.binary())
 
     return df.withColumn(output, F.arrow_udf(decode, "binary")(df[ids]))

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
 #: Characters that are worked on together.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 
 
 def unused_names(df: DataFrame, *names: str) -> list[str]:
@@ -34,13 +35,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def blocks(texts: list[str]) -> Iterator[list[str]]:
-    """``texts`` in order, in lists of about ``BLOCK_CHARS`` characters."""
+def each(texts: pa.Array) -> Iterator[str]:
+    """The texts of an Arrow array, a few at a time as Python strings; nulls as empty ones."""
+    for start in range(0, len(texts), 64):
+        for text in texts.slice(start, 64).to_pylist():
+            yield text or ""
+
+
+def blocks(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts of an Arrow array in order, in lists of about ``BLOCK_CHARS`` characters."""
     block, size = [], 0
-    for text in texts:
+    for text in each(texts):
         block.append(text)
         size += len(text)
         if size >= BLOCK_CHARS:
             yield block
             block, size = [], 0
-    yield block
+    if block:
+        yield block

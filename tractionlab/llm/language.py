@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractionlab.llm.frames import each
+
 #: Lanes of a vector, and letters told apart; letters further apart in Unicode may share a vector.
 LANES, LETTERS = 512, 4096
 
@@ -75,7 +77,7 @@ def learn_languages(texts: DataFrame, per_language: int = 2000) -> dict[str, np.
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), strict=True):
+            for text, lang in zip(each(batch["text"]), batch["lang"].to_pylist(), strict=True):
                 if (vector := text_vector(text)) is not None:  # whole numbers add up alike in any order
                     sums[lang] = sums.get(lang, 0) + np.rint(vector * 2**20).astype(np.int64)
         lanes = pa.array([v.tolist() for v in sums.values()], pa.list_(pa.int64()))
@@ -96,8 +98,8 @@ def language(text: Column, languages: dict[str, np.ndarray]) -> Column:
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             found, scores = [], []
-            for text in texts.to_pylist():
-                vector = text_vector(text) if text and names else None
+            for text in each(texts):
+                vector = text_vector(text) if names else None
                 near = None if vector is None else profiles @ vector
                 found.append(UNKNOWN if near is None else names[int(near.argmax())])
                 scores.append(0.0 if near is None else min(1.0, max(0.0, float(near.max()))))

@@ -67,26 +67,35 @@ def symbols(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(found), np.cumsum([0, *lengths])[:-1]
 
 
+def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several lists of n-grams and counts as one, in order."""
+    grams = np.concatenate([g for g, _ in parts])
+    order = np.argsort(grams, kind="stable")
+    grams = grams[order]
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+    return grams[first], np.add.reduceat(np.concatenate([n for _, n in parts])[order], first)
+
+
 def count_ngrams(texts: DataFrame, alphabet: str) -> DataFrame:
     """(``gram``, ``n``): all runs of ``MEMORY`` + 1 symbols, six bits a symbol, with their counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = symbol_table(alphabet)
         for batch in batches:
-            parts = []
-            for block in blocks([t or "" for t in batch[0].to_pylist()]):
-                if block:
-                    codes, starts = symbols(block, table)
-                    grams = np.zeros(len(codes) - MEMORY, np.int64)
-                    for k in range(MEMORY + 1):
-                        grams = grams << 6 | codes[k : k + len(grams)]
-                    inside = np.ones(len(grams), bool)  # not those that end in the gaps before a text
-                    inside[(starts[1:, None] - MEMORY + np.arange(MEMORY)).ravel()] = False
-                    parts.append(np.unique(grams[inside], return_counts=True))
+            parts, size = [], 0
+            for block in blocks(batch[0]):
+                codes, starts = symbols(block, table)
+                grams = np.zeros(len(codes) - MEMORY, np.int64)
+                for k in range(MEMORY + 1):
+                    grams = grams << 6 | codes[k : k + len(grams)]
+                inside = np.ones(len(grams), bool)  # not those that end in the gaps before a text
+                inside[(starts[1:, None] - MEMORY + np.arange(MEMORY)).ravel()] = False
+                parts.append(np.unique(grams[inside], return_counts=True))
+                if sum(len(g) for g, _ in parts) > 2 * size + 2_000_000:
+                    parts = [merged(parts)]
+                    size = len(parts[0][0])
             if parts:
-                found, places = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
-                totals = np.bincount(places, np.concatenate([n for _, n in parts])).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals)], ["gram", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in merged(parts)], ["gram", "n"])
 
     return texts.mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
@@ -198,12 +207,11 @@ def log_probability(text: Column, model: NgramModel) -> Column:
         table = symbol_table(shared.value.alphabet)
         for texts in batches:
             scores = []
-            for block in blocks([t or "" for t in texts.to_pylist()]):
-                if block:
-                    codes, starts = symbols(block, table)
-                    found = np.append(np.zeros(MEMORY), traverse(codes, *_built[key]))
-                    found[(starts[:, None] + np.arange(MEMORY)).ravel()] = 0  # the gaps before each text
-                    scores.append(np.add.reduceat(found, starts))
+            for block in blocks(texts):
+                codes, starts = symbols(block, table)
+                found = np.append(np.zeros(MEMORY), traverse(codes, *_built[key]))
+                found[(starts[:, None] + np.arange(MEMORY)).ravel()] = 0  # the gaps before each text
+                scores.append(np.add.reduceat(found, starts))
             yield pa.array(np.concatenate(scores) if scores else [], pa.float64())
 
     return F.arrow_udf(score, "double")(text)

@@ -37,7 +37,7 @@ WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if regex.match(r"\p{Whi
 UNIT = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 #: Words whose ids are remembered.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 
 @lru_cache(maxsize=2)
@@ -65,7 +65,7 @@ def tokenize(
         encoder, known = tokenizer(definition.value), {}
         for texts in batches:
             packed = []
-            for block in blocks([t or "" for t in texts.to_pylist()]):
+            for block in blocks(texts):
                 words = [UNIT.findall(t) for t in block]
                 if len(known) > REMEMBERED_WORDS:
                     known = {}

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tractionlab.llm.components import connected_components
+from tractionlab.llm.frames import each
 from tractionlab.sources.tables import materialized
 
 #: Shingles of a text that are hashed at a time.
@@ -56,7 +57,7 @@ def simhash(text: Column, shingle: int, seed: int = 42) -> Column:
 
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([fingerprint(t or b"", shingle, seed) for t in texts.cast(pa.binary()).to_pylist()], pa.int64())
+            yield pa.array([fingerprint(t.encode(), shingle, seed) for t in each(texts)], pa.int64())
 
     return F.arrow_udf(of, "bigint")(text)
 

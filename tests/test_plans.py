@@ -48,14 +48,15 @@ def test_scan_is_pruned_and_filtered(spark, data_root):
 
 def test_versions_use_aggregates_not_ranking_windows(spark, data_root):
     text = plan_text(tr.dedupe_actions(spark, os.path.join(data_root, "sf0.001")))
-    assert "Window" not in text and "HashAggregate" in text or "ObjectHashAggregate" in text or "SortAggregate" in text
+    assert "Window" not in text
+    assert any(node in text for node in ("HashAggregate", "ObjectHashAggregate", "SortAggregate"))
 
 
 def test_heaviest_users_are_split_off_with_a_bounded_broadcast(spark, data_root):
     text = plan_text(tr.tag_cohorts(spark, os.path.join(data_root, "sf0.001")))
     # The hot users come from a top-k of the per-user aggregate, so the
     # broadcast holds at most that many rows whatever the data size.
-    assert "TakeOrderedAndProject(limit=1000" in text
+    assert "TakeOrderedAndProject(limit=100000" in text
     assert "BroadcastExchange" in text
     # No raw event is gathered into one partition.
     assert "SinglePartition" not in text

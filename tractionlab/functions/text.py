@@ -24,6 +24,11 @@ def strip_edges(value: Column) -> Column:
     return F.regexp_replace(value, _EDGE_PATTERN, "")
 
 
+def strip_white_space(value: Column) -> Column:
+    """Remove white space, and nothing else, at both ends."""
+    return F.regexp_replace(value, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+
+
 def clean_category(value: Column) -> Column:
     """Trimmed, lower-case form of a category value; null stays null."""
     return F.lower(strip_edges(value))

@@ -41,9 +41,7 @@ def event_units(events: DataFrame, spec: EventSpec, keep: tuple[str, ...] = ())
     Repeated rows all count.
     """
     ev = counted_events(events, spec)
-    units = unit_value(ev, spec)
-    if not spec.simple and spec.amount_scale is not None:
-        units = units.cast("double")
+    units = unit_value(ev, spec) if spec.simple else units_or_zero(F.col(spec.amount).cast("double"))
     return ev.select(
         *keep,
         *[c for c in spec.by if c not in keep],

@@ -71,7 +71,7 @@ def count_by_month_and_category(df: DataFrame, user: str, time: str, category: s
     return pairs.groupBy("month").pivot("_cat").agg(F.first("_n"))
 
 
-def exact_sum(amount: Column, scale: int | None = 6) -> Column:
+def exact_sum(amount: Column, scale: int | None = 12) -> Column:
     """Sum of an amount with null and NaN skipped; exact over decimals."""
     clean = F.when(~F.isnan(amount.cast("double")), amount.cast("double"))
     if scale is None:
@@ -79,7 +79,7 @@ def exact_sum(amount: Column, scale: int | None = 6) -> Column:
     return F.sum(clean.cast(f"decimal(38,{scale})")).cast("double")
 
 
-def sum_by_month_of_year(df: DataFrame, time: str, amount: str, name: str = "revenue", scale: int | None = 6) -> DataFrame:
+def sum_by_month_of_year(df: DataFrame, time: str, amount: str, name: str = "revenue", scale: int | None = 12) -> DataFrame:
     """Amount summed per month of year; null and NaN skipped, 0 if all skipped."""
     return df.groupBy(F.month(time).alias("month")).agg(
         F.coalesce(exact_sum(F.col(amount), scale), F.lit(0.0)).alias(name)

@@ -39,6 +39,7 @@ from ..functions.calendar import Grain
 from ..functions.numeric import compound_rate, finite_or_null, ratio
 from ..spec import EventSpec
 from .activity import user_period_activity, with_cohort
+from ..sources.tables import materialized
 from .axis import period_axis
 from .keys import join_keys
 
@@ -60,6 +61,9 @@ def lifecycle_rows(activity: DataFrame, axis: DataFrame, spec: EventSpec) -> Dat
     the previous axis period; ``prev`` is 0 unless continuing or churned).
     """
     by, user = list(spec.by), spec.user
+    # Stored, the axis has its real size, so Spark sees that it can broadcast it
+    # and never shuffles the rollup by period.
+    axis = materialized(axis.select(*by, "period", "prev_period", "next_period"), "period_axis")
     w = Window.partitionBy(*by, user).orderBy("period")
     own = activity.select(
         *by,
@@ -71,7 +75,7 @@ def lifecycle_rows(activity: DataFrame, axis: DataFrame, spec: EventSpec) -> Dat
         F.lead("period").over(w).alias("next_active"),
         *(["first_seen"] if "first_seen" in activity.columns else []),
     )
-    located = join_keys(own, axis.select(*by, "period", "prev_period", "next_period"), [*by, "period"])
+    located = join_keys(own, axis, [*by, "period"])
     # A user is new when nothing precedes the row: no earlier active row, and
     # (when the rows are a recent slice of the history) no earlier first period.
     first_here = F.col("last_active").isNull()
@@ -85,19 +89,15 @@ def lifecycle_rows(activity: DataFrame, axis: DataFrame, spec: EventSpec) -> Dat
     zero = F.lit(0).cast(activity.schema["units"].dataType)
     prev = F.when(status == "continuing", F.col("last_units")).otherwise(zero)
     churns = F.col("next_period").isNotNull() & ~F.col("next_active").eqNullSafe(F.col("next_period"))
-    here = F.struct(F.col("period").alias("p"), status.alias("s"), F.col("units").alias("c"), prev.alias("q"))
-    gone = F.struct(
-        F.col("next_period").alias("p"), F.lit("churned").alias("s"), zero.alias("c"), F.col("units").alias("q")
-    )
+    names = ("period", "status", "cur", "prev")  # no segment or user column may have these
+
+    def row(*values: Column) -> Column:
+        return F.struct(*(v.alias(n) for v, n in zip(values, names, strict=True)))
+
+    here = row(F.col("period"), status, F.col("units"), prev)
+    gone = row(F.col("next_period"), F.lit("churned"), zero, F.col("units"))
     both = F.when(churns, F.array(here, gone)).otherwise(F.array(here))
-    return located.select(*by, user, F.inline(both)).select(
-        *by,
-        user,
-        F.col("p").alias("period"),
-        F.col("s").alias("status"),
-        F.col("c").alias("cur"),
-        F.col("q").alias("prev"),
-    )
+    return located.select(*by, user, F.inline(both))
 
 
 def _component_sums(rows: DataFrame, by: list[str]) -> DataFrame:
@@ -116,6 +116,7 @@ def _component_sums(rows: DataFrame, by: list[str]) -> DataFrame:
         total_of(cont, F.least(cur - prev, zero)).alias("contraction"),
         total_of(cont, F.least(cur, prev)).alias("retained"),
         total_of(status == "churned", -prev).alias("churned"),
+        F.count_if(status == "new").alias("new_users"),
     )
 
 
@@ -126,34 +127,39 @@ def _as_output(df: DataFrame, cols: tuple[str, ...], simple: bool) -> DataFrame:
 
 
 def growth_components_from_activity(
-    activity: DataFrame, spec: EventSpec, calendar_axis: bool = False
+    activity: DataFrame, spec: EventSpec, calendar_axis: bool = False, new_users: bool = False
 ) -> DataFrame:
     """Growth components per segment and axis period from a rollup.
 
     Columns: segment columns, ``period``, ``total``, ``new``,
     ``resurrected``, ``expansion``, ``contraction``, ``retained``,
-    ``churned``. Empty components are 0. Rows are one per axis period.
+    ``churned``, and with ``new_users=True`` also ``new_users``, how many users
+    are new. Empty components are 0. Rows are one per axis period.
     """
     by = list(spec.by)
     axis = period_axis(activity, spec.by, spec.grain, calendar=calendar_axis)
     rows = lifecycle_rows(activity, axis, spec)
     sums = _component_sums(rows, by)
+    extra = ["new_users"] if new_users else []
+    sums = sums.select(*by, "period", *REPORT_COLUMNS, *extra)
     if not calendar_axis:
         # Every observed axis period holds an active row, so it has sums.
         return _as_output(sums, REPORT_COLUMNS, spec.simple)
     full = join_keys(axis.select(*by, "period"), sums, [*by, "period"], how="left")
     zero = F.lit(0).cast(activity.schema["units"].dataType)
-    filled = full.select(*by, "period", *[F.coalesce(F.col(c), zero).alias(c) for c in REPORT_COLUMNS])
+    filled = full.select(*by, "period", *[F.coalesce(F.col(c), zero).alias(c) for c in [*REPORT_COLUMNS, *extra]])
     return _as_output(filled, REPORT_COLUMNS, spec.simple)
 
 
-def growth_components(events: DataFrame, spec: EventSpec, calendar_axis: bool = False) -> DataFrame:
+def growth_components(
+    events: DataFrame, spec: EventSpec, calendar_axis: bool = False, new_users: bool = False
+) -> DataFrame:
     """Growth components per segment and period of an event table.
 
     The rollup is materialised once, so the raw events are scanned once.
     """
     activity = user_period_activity(events, spec, materialize=True)
-    return growth_components_from_activity(activity, spec, calendar_axis)
+    return growth_components_from_activity(activity, spec, calendar_axis, new_users)
 
 
 def add_growth_ratios(
@@ -170,8 +176,8 @@ def add_growth_ratios(
     divides every component by the previous row's total, with the losses
     negated, so ``growth_rate`` equals ``total / previous total - 1``.
 
-    ``rows="acquisition"`` keeps only periods in which some user is new, and
-    takes the lags between kept rows.
+    ``rows="acquisition"`` keeps only periods in which some user is new (by
+    ``new_users``, whatever they paid), and takes the lags between kept rows.
 
     ``gross_retention = retained / previous total``;
     ``quick_ratio = (new + resurrected + expansion) / -(churned + contraction)``;
@@ -183,7 +189,7 @@ def add_growth_ratios(
         raise ValueError("rate_base must be 'own' or 'previous_total'")
     if rows not in ("all", "acquisition"):
         raise ValueError("rows must be 'all' or 'acquisition'")
-    df = components if rows == "all" else components.where(F.col("new") > 0)
+    df = components if rows == "all" else components.where(F.col("new_users") > 0)
     w = Window.partitionBy(*by).orderBy("period")
     prev_total = F.lag("total").over(w)
     c = {name: F.col(name) for name in REPORT_COLUMNS}
@@ -219,8 +225,8 @@ def growth_accounting(
 
     One row per segment and axis period, ordered by segment and period.
     """
-    comps = growth_components(events, spec, calendar_axis)
-    report = add_growth_ratios(comps, spec.by, rate_base, rows)
+    comps = growth_components(events, spec, calendar_axis, new_users=True)
+    report = add_growth_ratios(comps, spec.by, rate_base, rows).drop("new_users")
     if with_label:
         report = report.withColumn("period_label", spec.grain.label(F.col("period")))
     return report
@@ -305,10 +311,11 @@ def growth_components_since(activity: DataFrame, spec: EventSpec, since) -> Data
     """
     by, user = list(spec.by), spec.user
     axis = period_axis(activity, spec.by, spec.grain)
-    before = activity.where(F.col("period") < F.lit(since)).agg(F.max("period")).scalar()
-    start = F.coalesce(before, F.lit(since))
+    # Each user's first period, and the last period of their segment before ``since``.
     firsts = activity.groupBy(*by, user).agg(F.min("period").alias("first_seen"))
-    recent = join_keys(activity.where(F.col("period") >= start), firsts, [*by, user])
+    rows_from = axis.where((F.col("next_period") >= F.lit(since)) | (F.col("period") >= F.lit(since)))
+    recent = join_keys(activity, materialized(rows_from.select(*by, "period"), "period_axis"), [*by, "period"])
+    recent = join_keys(recent, firsts, [*by, user])
     rows = lifecycle_rows(recent, axis, spec).where(F.col("period") >= F.lit(since))
     sums = _component_sums(rows, by)
     kept_axis = axis.where(F.col("period") >= F.lit(since)).select(*by, "period")

@@ -58,8 +58,8 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     counts: DataFrame | None = None,
-    count_column: str = "rows",
-    hot_keys: int = 1000,
+    count_column: str | None = None,
+    hot_keys: int = 100_000,
     spread: int | None = None,
 ) -> DataFrame:
     """Left-join every row of ``rows`` to ``lookup``, which has at most one row per key.
@@ -79,14 +79,15 @@ def lookup_join(
       alike, are scattered split by split; both are fixed for a given input,
       so a retried task sends its rows where the first attempt did.
 
-    Every other key takes the ordinary shuffle join. The result is exactly
+    Every other key has less than one part in ``hot_keys`` of the rows and takes
+    the ordinary shuffle join. The result is exactly
     that of a left join: no row is dropped, sampled or capped, whatever the
     choice of hot keys.
 
     The rows per key come, in this order of preference, from a
     ``count_column`` of ``lookup`` itself (when the lookup is an aggregate of
     ``rows``, such as each user's first period and row count; the count is
-    not returned), from ``counts`` (columns ``keys`` and ``count_column``),
+    not returned), from ``counts`` (``keys`` and a column of row counts),
     or from a map-side partial aggregate of ``rows`` by key. Columns of the
     result: those of ``rows``, then the non-key columns of ``lookup``.
     """
@@ -95,8 +96,10 @@ def lookup_join(
         raise ValueError("lookup_join needs at least one key")
     if hot_keys < 0:
         raise ValueError("hot_keys must be 0 or more")
-    counted_lookup = count_column in lookup.columns
-    values = [c for c in lookup.columns if c not in keys and c != count_column]
+    counted_lookup = counts is None and count_column is not None
+    if not counted_lookup:
+        count_column = next(c for c in counts.columns if c not in keys) if counts is not None else "__rows"
+    values = [c for c in lookup.columns if c not in keys and not (counted_lookup and c == count_column)]
     clash = set(values) & set(rows.columns)
     if clash:
         raise ValueError(f"lookup columns {sorted(clash)} are already in the rows")

@@ -52,8 +52,8 @@ class ActionRules:
     def flags(self) -> dict[str, Column]:
         """Row-local defect flags (all but repeat_delivery)."""
         t, r = F.col(self.time), F.col(self.arrival)
-        start = F.lit(self.span_start).cast("timestamp_ntz")
-        end = F.lit(self.span_end).cast("timestamp_ntz")
+        start = F.lit(str(self.span_start)).cast("timestamp_ntz")  # from text, so no time zone moves it
+        end = F.lit(str(self.span_end)).cast("timestamp_ntz")
         cleaned = clean_category(F.col(self.action))
         return {
             "null_user": F.col(self.user).isNull(),

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import Grain
@@ -56,6 +56,20 @@ def cohort_vectors(table: DataFrame, axis: DataFrame, label: str, by: Sequence[s
     )
 
 
+def cohort_vectors_by_age(table: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """One metric as one array per cohort along age, so cohorts line up from their first period.
+
+    Element ``i`` is the metric at age ``i``, null in empty cells and at ages the
+    cohort has not reached; every array reaches the greatest age of any cohort.
+    """
+    cells = F.map_from_entries(F.collect_list(F.struct("period_num", label)))
+    found = table.groupBy(*by, "cohort").agg(cells.alias("_m"), F.max("period_num").alias("_n"))
+    oldest = F.max("_n").over(Window.partitionBy(*by))  # one row per cohort
+    ages = F.sequence(F.lit(0).cast("bigint"), F.col("_n").cast("bigint"))
+    value = F.transform(ages, lambda i: F.try_element_at(F.col("_m"), i.cast(table.schema["period_num"].dataType)))
+    return found.withColumn("_n", oldest).select(*by, "cohort", value.alias(label + "s"))
+
+
 def display_text(value, label: str, mean_value=None):
     """Display text of a heat-map cell, by the first matching rule.
 

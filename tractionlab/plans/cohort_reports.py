@@ -24,6 +24,7 @@ from ..operators.reports import (
     cohort_matrix as _cohort_matrix,
     cohort_trends as _cohort_trends,
     cohort_vectors as _cohort_vectors,
+    cohort_vectors_by_age as _cohort_vectors_by_age,
 )
 from ..sources.tables import fresh_folder, materialized, read_table, stored
 from . import app_tables as t
@@ -174,6 +175,26 @@ def cohort_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return _cohort_vectors(table, axis, "total")
 
 
+def cohort_vectors_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly action cohort totals as one array per cohort along age."""
+    return _cohort_vectors_by_age(cohort_table(t.actions(spark, folder), t.ACTIONS, ["total"]), "total")
+
+
+def power_user_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users were active on how many days of each month, and their shares.
+
+    ``at_least_share`` is the share of a month's users with that many days or more.
+    """
+    rows = t.actions(spark, folder).where("user_id IS NOT NULL AND acted_at IS NOT NULL")
+    days = rows.select("user_id", F.to_date("acted_at").alias("day")).distinct()
+    users = days.groupBy("user_id", F.trunc("day", "month").alias("period")).agg(F.count("*").cast("int").alias("active_days"))
+    curve = users.groupBy("period", "active_days").agg(F.count("*").alias("users"))  # 31 rows a month at most
+    month = Window.partitionBy("period")
+    above = month.orderBy(F.desc("active_days"))
+    total = F.sum("users").over(month)
+    return curve.select("*", (F.col("users") / total).alias("user_share"), (F.sum("users").over(above) / total).alias("at_least_share"))
+
+
 def cohort_heatmap_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Heat-map cells of monthly action cohort retention by age."""
     table = cohort_table(t.actions(spark, folder), t.ACTIONS, ["unique_users"])

@@ -21,8 +21,8 @@ from ..operators.explore import (
 from ..operators.keys import join_keys
 from ..operators.quality import ActionRules, defect_counts, write_checked_actions
 from ..operators.versions import first_arrivals, latest_versions
-from ..sources.export_lines import write_export_load
-from ..sources.tables import fresh_folder, read_table, stored
+from ..sources.export_lines import LINES_SCHEMA, write_export_load
+from ..sources.tables import fresh_folder, stored, table_path
 from . import app_tables as t
 
 # Fixed 28-day blocks are counted from this Monday.
@@ -178,6 +178,6 @@ def load_activity_export(spark: SparkSession, folder: str) -> DataFrame:
     partitioned into ``outcome=good`` and ``outcome=quarantine``; the typed
     rows are returned as read back.
     """
-    lines = read_table(spark, folder, "activity_export")
+    lines = spark.read.schema(LINES_SCHEMA).parquet(table_path(folder, "activity_export"))
     good, _ = write_export_load(lines, fresh_folder(spark, "load_activity_export"))
     return good

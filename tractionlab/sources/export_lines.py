@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import clean_category, strip_edges
+from ..functions.text import clean_category, strip_white_space
 
 LINES_SCHEMA = T.StructType(
     [
@@ -37,15 +37,15 @@ GOOD_SCHEMA = "file_name string, line_no bigint, user_id bigint, acted_at timest
 # A comma that is outside double quotes: an even number of quotes follows it.
 _FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # Accepted date shapes: date and time with a space or a T, or a date alone.
-_DATE_SHAPE = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?$"
+_DATE_SHAPE = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):([0-5]\d))?$"
 
 
 def _unquote(field: Column) -> Column:
     """Trim a field and remove enclosing double quotes (doubled quotes unescape)."""
-    f = strip_edges(field)
+    f = strip_white_space(field)
     quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
     inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
-    return F.when(quoted, strip_edges(inner)).otherwise(f)
+    return F.when(quoted, strip_white_space(inner)).otherwise(f)
 
 
 def _parsed_time(text: Column) -> Column:

@@ -35,7 +35,8 @@ class EventSpec:
 
     ``amount_scale`` is the number of decimal places kept when amounts are
     summed. Sums run over ``DECIMAL(38, amount_scale)`` so they are exact and
-    independent of row order; set it to ``None`` to sum doubles instead.
+    independent of row order, for amounts from 1e-12 to 1e26; set it to ``None``
+    to sum doubles of any size instead.
     """
 
     user: str
@@ -43,7 +44,7 @@ class EventSpec:
     amount: str | None = None
     grain: Grain = field(default_factory=Grain)
     by: tuple[str, ...] = ()
-    amount_scale: int | None = 6
+    amount_scale: int | None = 12
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "grain", as_grain(self.grain))

@@ -48,8 +48,12 @@ ACTIONS_SCHEMA = (
 MONTHLY_ACTIONS = EventSpec(user="user_id", time="acted_at", grain="m")
 
 
-def _source(spark: SparkSession, folder: str, schema, files_per_trigger: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+def _source(spark: SparkSession, folder: str, schema, files_per_trigger: int | None) -> DataFrame:
+    """Files as they land: all that are waiting, or at most ``files_per_trigger`` at a time."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
 def _run(df: DataFrame, mode: str, checkpoint: str, sink, available_now: bool) -> StreamingQuery:
@@ -64,7 +68,7 @@ def run_activity_rollup_stream(
     store: str,
     checkpoint: str,
     spec: EventSpec = MONTHLY_ACTIONS,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream adding each micro-batch's user-period rollup of ``source`` to ``store``."""
@@ -96,7 +100,7 @@ def run_daily_action_stream(
     source: str,
     store: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream adding each micro-batch's actions per day, cleaned action and user to ``store``."""
@@ -138,7 +142,7 @@ def run_export_ingest_stream(
     source: str,
     out_root: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream parsing export files landing in ``source`` into ``out_root``."""

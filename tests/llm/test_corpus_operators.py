@@ -1,6 +1,5 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, on small made-up rows."""
 
-import os
 import random
 import zlib
 from collections import Counter
@@ -54,10 +53,9 @@ def test_long_texts_encode_alike_in_parts(size):
 
 
 def test_packed_pieces_hold_every_id_within_capacity(odd):
-    path = tokenizer_file("byte_bpe_50k.json")
-    whole = Tokenizer.from_file(path)
+    whole = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     whole.encode_special_tokens = True
-    pieces = packing.cut_pieces(packing.tokenize(odd, path), 64)
+    pieces = packing.cut_pieces(packing.tokenize(odd, tokenizer_file("byte_bpe_50k.tiktoken")), 64)
     rows = packing.pack_best_fit(pieces, 64, 5, 64 * 64, group_pieces=10).collect()
     texts, sequences = {}, {}
     for r in rows:
@@ -196,5 +194,5 @@ def test_chats_of_every_layout_read_back(spark):
 
 
 def test_checksums_of_pieces_are_unsigned(odd):
-    row = packing.tokenize(odd.where("text = 'one'").limit(1), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).select("ids", F.crc32("ids")).first()
+    row = packing.tokenize(odd.where("text = 'one'").limit(1), tokenizer_file("byte_bpe_50k.tiktoken")).select("ids", F.crc32("ids")).first()
     assert row[1] == zlib.crc32(row[0])

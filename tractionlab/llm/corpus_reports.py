@@ -54,13 +54,13 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
-def packed_pieces(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def packed_pieces(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """All documents as pieces in as few training sequences as possible.
 
     Only tokens limit a sequence here: its documents and attention cost may be
     as high as 2048 tokens can make them.
     """
-    ids = packing.tokenize(docs.select("doc_id", "text"), tokenizer or tokenizer_file("byte_bpe_50k.json"))
+    ids = packing.tokenize(docs.select("doc_id", "text"), rank_file or tokenizer_file("byte_bpe_50k.tiktoken"))
     pieces = packing.cut_pieces(ids, SEQUENCE_TOKENS)
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("piece_ids").alias("ids_crc32"))
     return packing.pack_best_fit(pieces, SEQUENCE_TOKENS, SEQUENCE_TOKENS, SEQUENCE_TOKENS**2)

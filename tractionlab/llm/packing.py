@@ -14,68 +14,21 @@ replaced.
 
 from __future__ import annotations
 
-import os
-import re
-from collections.abc import Iterator
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
-from tractionlab.llm.frames import blocks, unused_names, without
+from tractionlab.llm.byte_bpe import encode_texts
+from tractionlab.llm.frames import unused_names, without
 from tractionlab.sources.tables import materialized
 
-#: Unicode white space, as the tokenizer's split pattern knows it.
-WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if regex.match(r"\p{White_Space}", c))
-
-#: A word with the white space before it. The tokenizer never joins two of them.
-UNIT = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-
-#: Words whose ids are remembered.
-REMEMBERED_WORDS = 200_000
-
-
-@lru_cache(maxsize=2)
-def tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer of a definition file's content, made once per Python worker."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
-    made = Tokenizer.from_str(definition)
-    made.encode_special_tokens = True
-    return made
 
-
-def tokenize(
-    df: DataFrame, tokenizer_file: str, text: str = "text", output: str = "ids", end_id: int = 0
-) -> DataFrame:
-    """``df`` with each text's ids, ``end_id`` last, as little-endian unsigned 32-bit integers.
-
-    Each distinct word is tokenized once and its ids are remembered, within a
-    fixed number of words: most words of a corpus are repeats.
-    """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = df.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], "<u4").tobytes()
-
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, known = tokenizer(definition.value), {}
-        for texts in batches:
-            packed = []
-            for block in blocks(texts):
-                words = [UNIT.findall(t) for t in block]
-                if len(known) > REMEMBERED_WORDS:
-                    known = {}
-                new = list(set().union(*words) - known.keys())
-                ids = encoder.encode_batch_fast(new, add_special_tokens=False)
-                known |= {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, ids, strict=True)}
-                packed += [b"".join(map(known.__getitem__, w)) + end for w in words]
-            yield pa.array(packed, pa.binary())
-
-    return df.withColumn(output, F.arrow_udf(encode, "binary")(df[text]))
+def tokenize(df: DataFrame, rank_file: str, text: str = "text", output: str = "ids", end_id: int = 0) -> DataFrame:
+    """``df`` with each text's ids, ``end_id`` last, as little-endian unsigned 32-bit integers."""
+    end = F.lit(end_id.to_bytes(4, "little"))
+    return encode_texts(df, rank_file, text, output).withColumn(output, F.concat(F.coalesce(output, F.lit(b"")), end))
 
 
 def cut_pieces(df: DataFrame, capacity: int, ids: str = "ids") -> DataFrame:

@@ -14,10 +14,11 @@ import pytest
 
 from tractionlab.plans import cohort_reports as cr
 from tractionlab.plans import growth_reports as gr
+from tractionlab.plans import product_reports as pr
 from tractionlab.plans import reference_sql as sql
 from tractionlab.plans import table_reports as tr
 
-TABLES = ("user_actions", "bookings", "app_users", "safe_places", "cohort_kpis", "activity_export")
+TABLES = ("user_actions", "bookings", "app_users", "safe_places", "cohort_kpis", "activity_export", "app_sessions")
 
 CASES = {
     "bucket_day": (tr.bucket_day, sql.BUCKET_DAY_SQL),
@@ -99,6 +100,10 @@ CASES = {
     "cohort_heatmap_cells_revenue": (cr.cohort_heatmap_cells_revenue, sql.REVENUE_HEATMAP_CELLS_SQL),
     "revenue_growth_by_channel": (gr.revenue_growth_by_channel, sql.REVENUE_GROWTH_BY_CHANNEL_SQL),
     "cohort_ltv_per_user": (cr.cohort_ltv_per_user, sql.COHORT_LTV_PER_USER_SQL),
+    "product_scorecard_monthly": (pr.product_scorecard_monthly, sql.PRODUCT_SCORECARD_SQL),
+    "session_minutes_by_cohort": (pr.session_minutes_by_cohort, sql.SESSION_MINUTES_BY_COHORT_SQL),
+    "signup_activation_monthly": (pr.signup_activation_monthly, sql.SIGNUP_ACTIVATION_SQL),
+    "revenue_concentration_monthly": (pr.revenue_concentration_monthly, sql.REVENUE_CONCENTRATION_SQL),
 }
 
 # The copy with nulls, repeated rows and repeated keys runs the reports most
@@ -109,7 +114,8 @@ ODD_CASES = (
     "cohorts_by_country", "cohort_custom_metric", "cohort_variety_monthly", "dedupe_actions", "bookings_latest",
     "validate_user_actions", "user_amount_change", "lifecycle_status_counts", "activity_by_month_action",
     "caller_metric_by_cohort", "cohort_heatmap_cells_revenue", "revenue_growth_by_channel",
-    "cohort_ltv_per_user",
+    "cohort_ltv_per_user", "product_scorecard_monthly", "session_minutes_by_cohort", "signup_activation_monthly",
+    "revenue_concentration_monthly",
 )
 
 

@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,3 +143,22 @@ def test_load_events_csv(spark, tmp_path):
     df = load_events_csv(spark, str(tmp_path), "user_id bigint, date timestamp_ntz, action string")
     rows = sorted((r["user_id"], r["date"]) for r in df.collect())
     assert rows == [(7, dt.datetime(2020, 3, 1, 10)), (8, dt.datetime(2020, 3, 2)), (9, None)]
+
+
+def test_csv_scan_keeps_bad_lines(spark, tmp_path):
+    from tractionlab.sources import scan_action_csv
+
+    # Made-up lines, each with the row expected of it.
+    day, noon = dt.datetime(2020, 3, 2), dt.datetime(2020, 3, 1, 12)
+    good = {
+        "7,2020-03-01 12:00:00,Spot": (7, noon, "Spot"),
+        " 8 ,2020-03-02, Confirm ": (8, day, " Confirm "),
+        '9,2020-03-01T12:00:00, "a, b\\" ': (9, noon, "a, b\\"),
+        ",,": (None, None, None),
+        '"10"," 2020-03-02 ",""': (10, day, None),
+    }
+    bad = ["u7,2020-03-02,x", "7,2020-02-30,x", "7,2020-03-02", "7,2020-03-02,x,y", '7,2020-03-02,"x', "99999999999999999999,,x", " nonsense "]
+    (tmp_path / "a.csv").write_text("\n".join(["user_id,date,action", *good, "", "   "]))
+    (tmp_path / "b.csv").write_text("\n".join(["user_id,date,action", *bad]))
+    found = Counter(map(tuple, scan_action_csv(spark, str(tmp_path)).collect()))
+    assert found == Counter([(*row, None) for row in good.values()] + [(None, None, None, line) for line in bad])

@@ -32,7 +32,7 @@ from . import app_tables as t
 GRID = ("cohort", "period", "period_num")
 
 
-def _grid_and_users(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def cohort_grid_and_users(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The monthly action cohort grid, and each user's cohort and counted rows.
 
     Both come from one stored user-month rollup, so the raw actions are
@@ -46,7 +46,7 @@ def _grid_and_users(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
 
 def cohort_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Every monthly action cohort with every later axis month and its age."""
-    return _grid_and_users(spark, folder)[0]
+    return cohort_grid_and_users(spark, folder)[0]
 
 
 def cohort_unique_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,7 +245,7 @@ def cohort_variety_monthly(spark: SparkSession, folder: str) -> DataFrame:
         "user_id", t.ACTIONS.grain.start(F.col("acted_at")).alias("period"), clean_category(F.col("action")).alias("kind")
     ).distinct()
     per_user = kinds.groupBy("user_id", "period").agg(F.count("kind").alias("kinds"))
-    grid, users = _grid_and_users(spark, folder)
+    grid, users = cohort_grid_and_users(spark, folder)
     tagged = join_keys(per_user, users.select("user_id", "cohort"), ["user_id"])
     metric = tagged.groupBy("cohort", "period").agg(F.avg("kinds").alias("variety"))
     attached = attach_metric(grid, metric, "variety")
@@ -266,7 +266,7 @@ def caller_metric_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     reported = counted.where(clean_category(F.col("action")) == "report").select(
         "user_id", t.ACTIONS.grain.start(F.col("acted_at")).alias("period"), "sighting_id"
     ).distinct()
-    grid, users = _grid_and_users(spark, folder)
+    grid, users = cohort_grid_and_users(spark, folder)
     tagged = lookup_join(reported, users, ["user_id"], count_column="rows")
     metric = cohort_metric(tagged, F.count_distinct("sighting_id"), "reported_sightings")
     attached = attach_metric(grid, metric, "reported_sightings")

@@ -556,3 +556,88 @@ WEEKLY_GROWTH_BY_COUNTRY_SQL = growth_sql(
     segment_name="country",
     from_sql="user_actions LEFT JOIN app_users USING (user_id)",
 )
+
+SIGNUP_ACTIVATION_SQL = f"""
+WITH inside AS (
+    SELECT u.user_id, date_trunc('month', signed_up_at)::DATE AS period,
+        EXISTS (FROM user_actions a WHERE a.user_id = u.user_id AND acted_at >= signed_up_at
+            AND acted_at < signed_up_at + INTERVAL 28 DAY) AS acted,
+        EXISTS (FROM user_actions a WHERE a.user_id = u.user_id AND acted_at >= signed_up_at
+            AND acted_at < signed_up_at + INTERVAL 28 DAY AND {clean_sql('action')} IN ('report', 'confirm')) AS contributed,
+        EXISTS (FROM bookings b WHERE b.user_id = u.user_id AND booked_at >= signed_up_at
+            AND booked_at < signed_up_at + INTERVAL 28 DAY) AS paid
+    FROM app_users u)
+SELECT period, count(*) AS signups, count_if(acted) AS acted, count_if(contributed) AS contributed, count_if(paid) AS paid,
+    count_if(acted) / count(*) AS acted_rate, count_if(contributed) / count(*) AS contributed_rate, count_if(paid) / count(*) AS paid_rate
+FROM inside GROUP BY period
+"""
+
+REVENUE_CONCENTRATION_SQL = """
+WITH spent AS (
+    SELECT date_trunc('month', booked_at)::DATE AS period, user_id,
+        sum(CASE WHEN amount IS NULL OR isnan(amount) THEN 0 ELSE amount END::DECIMAL(38, 6)) AS units
+    FROM bookings WHERE user_id IS NOT NULL AND booked_at IS NOT NULL GROUP BY ALL),
+tenths AS (SELECT *, ntile(10) OVER (PARTITION BY period ORDER BY units DESC) AS tenth FROM spent),
+sums AS (SELECT period, tenth, count(*) AS users, sum(units)::DOUBLE AS revenue FROM tenths GROUP BY ALL)
+SELECT period, tenth, users, revenue, revenue / nullif(sum(revenue) OVER (PARTITION BY period), 0) AS revenue_share,
+    sum(revenue) OVER (PARTITION BY period ORDER BY tenth) / nullif(sum(revenue) OVER (PARTITION BY period), 0) AS cumulative_share
+FROM sums
+"""
+
+SESSION_MINUTES_BY_COHORT_SQL = """
+WITH acts AS (
+    SELECT DISTINCT user_id, date_trunc('month', acted_at)::DATE AS period
+    FROM user_actions WHERE user_id IS NOT NULL AND acted_at IS NOT NULL),
+users AS (SELECT user_id, min(period) AS cohort FROM acts GROUP BY user_id),
+axis AS (SELECT period, row_number() OVER (ORDER BY period) AS i FROM (SELECT DISTINCT period FROM acts)),
+grid AS (
+    SELECT c.period AS cohort, p.period, p.i - c.i AS period_num
+    FROM axis c JOIN axis p ON p.i >= c.i WHERE c.period IN (SELECT cohort FROM users)),
+lengths AS (
+    SELECT user_id, date_trunc('month', started_at)::DATE AS period, avg(epoch(ended_at - started_at) / 60) AS minutes
+    FROM (SELECT DISTINCT session_id, user_id, started_at, ended_at FROM app_sessions)
+    WHERE user_id IS NOT NULL AND ended_at >= started_at GROUP BY ALL),
+cells AS (
+    SELECT cohort, period, count(*) AS users, avg(minutes) AS avg_session_minutes
+    FROM lengths JOIN users USING (user_id) GROUP BY ALL)
+SELECT cohort, period, period_num, cells.users, cells.avg_session_minutes,
+    cells.avg_session_minutes / nullif(own.avg_session_minutes, 0) AS perc_avg_session_minutes
+FROM grid FULL JOIN cells USING (cohort, period)
+LEFT JOIN (SELECT cohort, avg_session_minutes FROM cells WHERE cohort = period) own USING (cohort)
+"""
+
+_PAIRED_MONTHS_SQL = """
+{kind}_months AS (SELECT period, lag(period) OVER (ORDER BY period) AS before FROM (SELECT DISTINCT period FROM {kind})),
+{kind}_moves AS (
+    SELECT m.period, sum(least(c.units, p.units)) FILTER (c.user_id = p.user_id) AS kept,
+        sum(CASE WHEN p.user_id IS NULL THEN c.units WHEN c.user_id IS NOT NULL THEN greatest(c.units - p.units, 0) END) AS gained,
+        sum(CASE WHEN c.user_id IS NULL THEN p.units WHEN p.user_id IS NOT NULL THEN greatest(p.units - c.units, 0) END) AS lost
+    FROM {kind}_months m
+    JOIN (SELECT DISTINCT user_id AS u, period AS at FROM {kind}) x ON x.at IN (m.period, m.before)
+    LEFT JOIN {kind} c ON c.user_id = u AND c.period = m.period
+    LEFT JOIN {kind} p ON p.user_id = u AND p.period = m.before
+    WHERE m.before IS NOT NULL AND (x.at = m.period OR c.user_id IS NULL) GROUP BY m.period),
+{kind}_scores AS (
+    SELECT m.period, s.users, s.units, gained / nullif(lost, 0) AS quick, coalesce(kept, 0) / nullif(b.units, 0) AS retention
+    FROM {kind}_months m
+    JOIN (SELECT period, count(*) AS users, sum(units) AS units FROM {kind} GROUP BY period) s USING (period)
+    LEFT JOIN (SELECT period AS before, sum(units) AS units FROM {kind} GROUP BY period) b USING (before)
+    LEFT JOIN {kind}_moves v USING (period))
+"""
+
+PRODUCT_SCORECARD_SQL = f"""
+WITH act AS (
+    SELECT user_id, date_trunc('month', acted_at)::DATE AS period, count(*)::DOUBLE AS units
+    FROM (SELECT DISTINCT ON (action_id) * FROM user_actions ORDER BY action_id, received_at)
+    WHERE user_id IS NOT NULL AND acted_at >= '2021-01-01' AND acted_at < '2024-01-01' AND acted_at <= received_at GROUP BY ALL),
+pay AS (
+    SELECT user_id, date_trunc('month', booked_at)::DATE AS period,
+        sum(CASE WHEN amount IS NULL OR isnan(amount) THEN 0 ELSE amount END::DECIMAL(38, 6))::DOUBLE AS units
+    FROM (SELECT DISTINCT ON (booking_id) * FROM bookings ORDER BY booking_id, updated_at DESC)
+    WHERE user_id IS NOT NULL AND booked_at IS NOT NULL GROUP BY ALL),
+{_PAIRED_MONTHS_SQL.format(kind='act')}, {_PAIRED_MONTHS_SQL.format(kind='pay')}
+SELECT period, coalesce(a.users, 0) AS active_users, coalesce(a.units, 0)::BIGINT AS actions, a.quick AS actions_quick_ratio,
+    a.retention AS actions_gross_retention, coalesce(p.users, 0) AS paying_users, coalesce(p.units, 0) AS revenue,
+    p.quick AS revenue_quick_ratio, p.retention AS revenue_gross_retention
+FROM act_scores a FULL JOIN pay_scores p USING (period)
+"""

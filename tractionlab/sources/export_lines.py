@@ -35,7 +35,7 @@ LINES_SCHEMA = T.StructType(
 GOOD_SCHEMA = "file_name string, line_no bigint, user_id bigint, acted_at timestamp_ntz, action string"
 
 # A comma that is outside double quotes: an even number of quotes follows it.
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # Accepted date shapes: date and time with a space or a T, or a date alone.
 _DATE_SHAPE = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):([0-5]\d))?$"
 
@@ -48,7 +48,7 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, strip_white_space(inner)).otherwise(f)
 
 
-def _parsed_time(text: Column) -> Column:
+def parsed_time(text: Column) -> Column:
     """Timestamp of an accepted date text, null if malformed or not a real date."""
     parts = F.split(text, "[-T: ]")
 
@@ -69,7 +69,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     data = lines.where(F.col("line_no") > 1)
     text = F.coalesce(F.col("line"), F.lit(""))
     # Only lines holding a quote need the quote-aware split.
-    fields = F.when(text.contains('"'), F.split(text, _FIELD_SPLIT, -1)).otherwise(F.split(text, ",", -1))
+    fields = F.when(text.contains('"'), F.split(text, FIELD_SPLIT, -1)).otherwise(F.split(text, ",", -1))
     split = data.select("file_name", "line_no", "line", fields.alias("_f"))
     texts = split.select(
         "file_name",
@@ -84,7 +84,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         "line",
         "_n",
         F.when(F.col("_user").rlike(r"^[0-9]+$"), F.col("_user").try_cast("bigint")).alias("user_id"),
-        _parsed_time(F.col("_date")).alias("acted_at"),
+        parsed_time(F.col("_date")).alias("acted_at"),
         clean_category(F.col("_action")).alias("action"),
     )
     n = F.col("_n")

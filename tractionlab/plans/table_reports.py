@@ -138,7 +138,7 @@ def tag_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_axis(spark: SparkSession, folder: str) -> DataFrame:
     """The months that hold actions: label, position and whether a cohort starts."""
-    activity = with_cohort(user_period_activity(t.actions(spark, folder), t.ACTIONS), t.ACTIONS)
+    activity = with_cohort(user_period_activity(t.actions(spark, folder), t.ACTIONS, materialize=True), t.ACTIONS)
     starts = activity.groupBy("period").agg(F.bool_or(F.col("period") == F.col("cohort")).alias("is_cohort"))
     axis = _period_axis(activity, (), t.ACTIONS.grain)
     joined = join_keys(axis, starts, ["period"], how="left")

@@ -124,7 +124,7 @@ def test_language_of_held_out_texts(spark):
 
 def test_language_model_is_a_distribution_and_reads_stretches_alike(spark):
     texts = spark.createDataFrame(list(made_up_texts(150)), "key bigint, text string, lang string")
-    model = language_model.learn_ngrams(texts)
+    model, table = language_model.learn_ngrams(texts)
     weights, follow = language_model.automaton(model)
     assert np.allclose((10.0 ** weights.astype(float)).sum(axis=1), 1, atol=1e-5)
     codes, _ = language_model.symbols(["kalo mitu", "", "中 " * 900], language_model.symbol_table(model.alphabet))
@@ -134,9 +134,21 @@ def test_language_model_is_a_distribution_and_reads_stretches_alike(spark):
         state = follow[state, code]
     assert np.allclose(language_model.traverse(codes, weights, follow), slow[language_model.MEMORY :])
     scores = spark.createDataFrame([("kalo mitu kami",), ("schrein achung",), ("qqxz vvwp qxzv",), (None,)], "text string")
-    good, fine, bad, empty = (r[0] for r in scores.select(language_model.log_probability(F.col("text"), model)).collect())
+    scores = scores.withColumn("place", F.monotonically_increasing_id())
+    good, fine, bad, empty = (r.score for r in language_model.score_by_ngrams(scores, model, table).orderBy("place").collect())
     assert min(good, fine) > bad and empty < 0
-    assert language_model.automaton(language_model.learn_ngrams(texts.limit(0)))[0].shape == (1, language_model.SYMBOLS)
+    assert language_model.automaton(language_model.learn_ngrams(texts.limit(0))[0])[0].shape == (1, language_model.SYMBOLS)
+
+
+def test_rare_ngrams_count_however_little_workers_hold(spark):
+    texts = spark.createDataFrame(list(made_up_texts(150)), "key bigint, text string, lang string")
+    rows = [*enumerate(["kalo mitu kami", "schrein achung", "qqxz kalo", "", None, "中 tu"]), *((i + 10, t) for i, t, _ in made_up_texts(20, seed=5))]
+    scored = spark.createDataFrame(rows, "place bigint, text string").repartition(3)
+    found = []
+    for states, held in ((2**40, 0), (50, 100), (1, 0)):
+        model, weights = language_model.learn_ngrams(texts, states=states, held=held)
+        found.append([r.score for r in language_model.score_by_ngrams(scored, model, weights).orderBy("place").collect()])
+    assert len(found[0]) == len(rows) and np.allclose(found[0], found[1], atol=1e-3) and np.allclose(found[0], found[2], atol=1e-3)
 
 
 def test_word_scores_equal_brute_force(spark, odd):

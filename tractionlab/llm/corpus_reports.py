@@ -9,7 +9,7 @@ from tractionlab.llm import byte_bpe, decision_list, language, language_model, p
 from tractionlab.llm.frames import tokenizer_file
 from tractionlab.llm.labelled import labelled_sample
 from tractionlab.llm.text_statistics import COUNTS, SHARES, with_statistics
-from tractionlab.sources.tables import read_table
+from tractionlab.sources.tables import materialized, read_table
 
 #: Labels that a quality classifier is fitted on, at most.
 LABELLED_ROWS = 5000
@@ -102,9 +102,10 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability under an n-gram model and under word frequencies of four fifths of them."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", (fold(5) == 1).alias("held_out"))
+    docs = materialized(docs.withColumn("place", F.monotonically_increasing_id()), "numbered-documents")
     training = docs.where("NOT held_out")
-    score = language_model.log_probability(F.col("text"), language_model.learn_ngrams(training))
-    found = word_frequencies.score_by_frequency(docs.withColumn("score", score), word_frequencies.count_tokens(training))
+    scores = language_model.score_by_ngrams(docs.select("place", "text"), *language_model.learn_ngrams(training))
+    found = word_frequencies.score_by_frequency(docs, word_frequencies.count_tokens(training)).join(scores, "place")
     return found.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -6,9 +6,11 @@ state without an arc for the next symbol fails over to its shorter context.
 Failure arcs are followed while the automaton is built, so scoring reads a text
 once from left to right, one table look-up a symbol.
 
-Counts cover every training text and are gathered by Spark. A context becomes a
-state from a fixed share of all symbols upwards, so the automaton has a bound of
-its own however large the corpus is.
+Counts cover every training text and are gathered by Spark, and every n-gram
+seen counts in the model. Only the most frequent contexts are states of the
+automaton that each worker holds. N-grams in other contexts are looked up among
+the most frequent of those, and the rest are joined to a stored table of all
+weights, which grows with the corpus. Where a weight is found never changes it.
 
 Defined results: a null text counts as empty and is scored for its end alone.
 Texts are read whole. Characters outside the alphabet are spelled out in hex
@@ -19,14 +21,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tractionlab.llm.frames import blocks
+from tractionlab.llm.frames import blocks, unused_names
 from tractionlab.sources.tables import materialized
 
 #: Symbols: the gap, 16 hex digits and the alphabet. Symbols a state remembers.
@@ -35,6 +37,9 @@ SYMBOLS, MEMORY = 64, 6
 #: A state's context makes up at least one part in so many of all symbols.
 STATES = 2**20
 
+#: N-grams in other contexts that workers hold, at most.
+HELD = 2**21
+
 #: Symbols that one row of the traversal reads.
 STRETCH = 512
 
@@ -102,14 +107,55 @@ def count_ngrams(texts: DataFrame, alphabet: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """Contexts by length, with the symbols that followed them and how often."""
+    """The part of a model that workers hold.
+
+    ``contexts`` are the frequent ones by length, with the symbols that followed
+    them and how often; ``lowered`` are the discounts by length. ``grams`` are
+    frequent n-grams in other contexts, in order, with their ``scores``.
+    """
 
     alphabet: str
     contexts: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+    lowered: list[np.ndarray]
+    grams: np.ndarray
+    scores: np.ndarray
+
+
+def weight_key(gram: Column, length: int, is_context: bool) -> Column:
+    """The key in the table of weights of an n-gram after ``length`` symbols, or of a context of that length."""
+    return gram.bitwiseOR(F.lit((2 * length + is_context) << 6 * (MEMORY + 1)))
 
 
-def learn_ngrams(texts: DataFrame, sample: int = 2000) -> NgramModel:
-    """Learn from column ``text``.
+def all_weights(counts: list[DataFrame], model: NgramModel) -> tuple[DataFrame, DataFrame]:
+    """The stored weights (``key``, ``weight``) of all n-grams and contexts, and the longest n-grams.
+
+    An n-gram's weight is the log10 probability of its last symbol after the
+    others; a context's is what the shorter one's probabilities are lowered by
+    for symbols that never followed it.
+    """
+    found = counts[0].sparkSession.createDataFrame([(i, float(p)) for i, p in enumerate(symbol_shares(model))], "gram bigint, share double")
+    parts = [found.select(weight_key(F.col("gram"), 0, False).alias("key"), F.log10("share").alias("weight"))]
+    for length in range(1, MEMORY + 1):
+        less = F.get(F.array(*(F.lit(float(x)) for x in model.lowered[length])), F.least("kinds", F.lit(3)).cast("int"))
+        same = Window.partitionBy("context")
+        grams = counts[length].select("gram", "kinds", F.shiftright("gram", 6).alias("context"), less.alias("less"))
+        grams = grams.withColumns({"total": F.sum("kinds").over(same), "rest": F.sum("less").over(same), "place": F.row_number().over(same.orderBy("gram"))})
+        shorter = found.select(F.col("gram").alias("shorter"), F.col("share").alias("backoff"))
+        grams = grams.join(shorter, F.col("gram").bitwiseAND(64**length - 1) == F.col("shorter"))
+        share = (F.col("kinds") - F.col("less") + F.col("rest") * F.col("backoff")) / F.col("total")
+        found = materialized(grams.select("gram", "kinds", "context", "total", "place", (F.col("rest") / F.col("total")).alias("rest"), share.alias("share")), "ngram-shares")
+        parts.append(found.select(weight_key(F.col("gram"), length, False), F.log10("share")))
+        parts.append(found.where("place = 1").select(weight_key(F.col("context"), length, True), F.log10("rest")))
+    weights = parts[0]
+    for part in parts[1:]:
+        weights = weights.union(part)
+    return weights, found
+
+
+def learn_ngrams(texts: DataFrame, sample: int = 2000, states: int = STATES, held: int = HELD) -> tuple[NgramModel, DataFrame]:
+    """Learn from column ``text``: what workers hold, and the table of all weights.
+
+    ``states`` and ``held`` bound what workers hold, and change no score.
 
     The alphabet is the most frequent characters where ``sample`` texts begin; it
     only decides which characters take one symbol. All counts are over all texts.
@@ -125,8 +171,10 @@ def learn_ngrams(texts: DataFrame, sample: int = 2000) -> NgramModel:
     # "n" counts an n-gram's places; "kinds" how many symbols were seen before it, which
     # says more of how well it fits a new context. The longest n-grams have places only.
     grams = materialized(count_ngrams(texts, alphabet).withColumn("kinds", F.col("n")), "ngrams")
-    least, contexts = (grams.agg(F.sum("n")).first()[0] or 0) / STATES, []
+    least, contexts, lowered, counts = (grams.agg(F.sum("n")).first()[0] or 0) / states, [], [], []
     for length in range(MEMORY, -1, -1):
+        counts.append(grams)
+        lowered.append(discounts(dict(grams.where("kinds <= 4").groupBy("kinds").count().collect())))
         context = F.shiftright("gram", 6).alias("context")
         states = grams.groupBy(context).agg(F.sum("n").alias("total")).where(F.col("total") >= least).select("context")
         followed = grams.select(context, F.col("gram").bitwiseAND(63).alias("symbol"), "kinds").join(F.broadcast(states), "context")
@@ -135,34 +183,50 @@ def learn_ngrams(texts: DataFrame, sample: int = 2000) -> NgramModel:
         contexts.append((names, rows.astype(np.int32), found["symbol"].to_numpy().astype(np.uint8), found["kinds"].to_numpy()))
         shorter = F.col("gram").bitwiseAND(64**length - 1).alias("gram")
         grams = materialized(grams.groupBy(shorter).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")), "ngrams") if length else grams
-    return NgramModel(alphabet, contexts[::-1])
-
-
-def discounts(n: np.ndarray) -> np.ndarray:
+    model = NgramModel(alphabet, contexts[::-1], lowered[::-1], np.zeros(0, np.int64), np.zeros(0, np.float32))
+    weights, longest = all_weights(counts[::-1], model)
+    others, room, fewest = longest.where(F.col("total") < least), held, None
+    for n, grams_with_n in others.groupBy("kinds").count().orderBy(F.desc("kinds")).collect():
+        room -= grams_with_n
+        if room < 0:
+            break
+        fewest = n
+    if fewest is None:
+        return model, weights
+    table = others.where(F.col("kinds") >= fewest).select("gram", F.log10("share").cast("float").alias("score")).toArrow().sort_by("gram")
+    return replace(model, grams=table["gram"].to_numpy(), scores=table["score"].to_numpy()), weights
+
+
+def discounts(times: dict[int, int]) -> np.ndarray:
     """What counts of 0, 1, 2 and more are lowered by in favour of the shorter context.
 
     Estimated from how many n-grams occur once, twice, three and four times.
     """
-    once, twice, thrice, four = (max(1, np.count_nonzero(n == k)) for k in (1, 2, 3, 4))
+    once, twice, thrice, four = (max(1, times.get(k, 0)) for k in (1, 2, 3, 4))
     y = once / (once + 2 * twice)
     found = [0, 1 - 2 * y * twice / once, 2 - 3 * y * thrice / twice, 3 - 4 * y * four / thrice]
     return np.clip(found, [0, 0.1, 0.1, 0.1], [0, 0.9, 1.8, 2.7])
 
 
+def symbol_shares(model: NgramModel) -> np.ndarray:
+    """The probability of each symbol in no context."""
+    _, _, symbol, n = model.contexts[0]
+    count = np.bincount(symbol, n, SYMBOLS)
+    return (count + 0.5) / (count.sum() + 0.5 * SYMBOLS)
+
+
 def automaton(model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
     """The log10 probability of each symbol in each state, and the state that follows."""
     sizes = [1, *(len(names) for names, *_ in model.contexts[1:])]
     ends = np.cumsum(sizes)
     weights, follow = np.zeros((ends[-1], SYMBOLS), np.float32), np.zeros((ends[-1], SYMBOLS), np.int32)
-    _, _, symbol, n = model.contexts[0]
-    count = np.bincount(symbol, n, SYMBOLS)
-    weights[0] = (count + 0.5) / (count.sum() + 0.5 * SYMBOLS)
+    weights[0] = symbol_shares(model)
     shorter, start = np.zeros(1, np.int64), 0
     for k, (names, rows, symbol, n) in enumerate(model.contexts[1:]):
         end = ends[k]
         follow[start + np.searchsorted(shorter, names >> 6), names & 63] = end + np.arange(len(names))
         fail = start + np.searchsorted(shorter, names & (64**k - 1))
-        less, sums = discounts(n)[np.minimum(n, 3)], np.bincount(rows, n, len(names))
+        less, sums = model.lowered[k + 1][np.minimum(n, 3)], np.bincount(rows, n, len(names))
         rest = np.bincount(rows, less, len(names)) / sums
         weights[end : ends[k + 1]] = weights[fail] * rest[:, None].astype(np.float32)
         weights[end + rows, symbol] += (n - less) / sums[rows]
@@ -195,23 +259,65 @@ def traverse(codes: np.ndarray, weights: np.ndarray, follow: np.ndarray) -> np.n
 _built: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def log_probability(text: Column, model: NgramModel) -> Column:
-    """The log10 probability of each whole text."""
+def held_scores(text: Column, model: NgramModel) -> Column:
+    """The log10 probability of a text's n-grams that workers hold, and its other n-grams, as struct (``score``, ``open``)."""
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        key = id(shared.value)
+        model, key = shared.value, id(shared.value)
         if key not in _built:
             _built.clear()
-            _built[key] = automaton(shared.value)
-        table = symbol_table(shared.value.alphabet)
+            weights, follow = automaton(model)
+            weights[: len(weights) - len(model.contexts[MEMORY][0])] = np.nan  # shorter contexts: the whole one is no state
+            _built[key] = weights, follow
+        table = symbol_table(model.alphabet)
         for texts in batches:
-            scores = []
+            scores, rest, sizes = [np.zeros(0)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
             for block in blocks(texts):
                 codes, starts = symbols(block, table)
                 found = np.append(np.zeros(MEMORY), traverse(codes, *_built[key]))
                 found[(starts[:, None] + np.arange(MEMORY)).ravel()] = 0  # the gaps before each text
+                places = np.flatnonzero(np.isnan(found))
+                grams = np.zeros(len(places), np.int64)
+                for k in range(MEMORY, -1, -1):
+                    grams = grams << 6 | codes[places - k]
+                at = np.searchsorted(model.grams, grams)
+                held = np.append(model.grams, -1)[at] == grams
+                found[places] = np.where(held, np.append(model.scores, 0)[at], 0)
                 scores.append(np.add.reduceat(found, starts))
-            yield pa.array(np.concatenate(scores) if scores else [], pa.float64())
+                rest.append(grams[~held])
+                sizes.append(np.diff(np.searchsorted(places[~held], np.append(starts, len(codes)))))
+            ends = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
+            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rest)))
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate(scores)), lists], ["score", "open"])
 
-    return F.arrow_udf(score, "double")(text)
+    return F.arrow_udf(score, "score double, open array<bigint>")(text)
+
+
+def looked_up(grams: DataFrame, weights: DataFrame) -> DataFrame:
+    """(``gram``, ``weight``): the log10 probability of each distinct n-gram, from the table of all weights.
+
+    It is that of the longest end of the n-gram that was seen, lowered for each longer context that was seen.
+    """
+    gram, entries = F.col("gram"), []
+    for length in range(MEMORY + 1):
+        entries.append(F.struct(F.lit(length).alias("length"), F.lit(False).alias("is_context"), weight_key(gram.bitwiseAND(64 ** (length + 1) - 1), length, False).alias("key")))
+        if length:
+            context = F.shiftright(gram, 6).bitwiseAND(64**length - 1)
+            entries.append(F.struct(F.lit(length).alias("length"), F.lit(True).alias("is_context"), weight_key(context, length, True).alias("key")))
+    found = grams.select("gram").distinct().select("gram", F.inline(F.array(*entries))).join(weights, "key")
+    one = F.struct("length", "weight")
+    found = found.groupBy("gram").agg(F.max(F.when(~F.col("is_context"), one)).alias("seen"), F.collect_list(F.when(F.col("is_context"), one)).alias("contexts"))
+    lower = lambda total, c: total + F.when(c["length"] > F.col("seen.length"), c["weight"]).otherwise(0.0)
+    return found.select("gram", F.aggregate("contexts", F.col("seen.weight"), lower).alias("weight"))
+
+
+def score_by_ngrams(df: DataFrame, model: NgramModel, weights: DataFrame, text: str = "text") -> DataFrame:
+    """``df`` without its text, with ``score``, the log10 probability of each whole text."""
+    row, found, added = unused_names(df, "row", "found", "added")
+    keys = [c for c in df.columns if c != text]
+    held = materialized(df.select(*keys, F.monotonically_increasing_id().alias(row), held_scores(F.col(text), model).alias(found)), "held-scores")
+    rest = held.select(row, F.explode(F.col(found)["open"]).alias("gram"))
+    rest = rest.join(looked_up(rest, weights), "gram").groupBy(row).agg(F.sum("weight").alias(added))
+    score = F.col(found)["score"] + F.coalesce(added, F.lit(0.0))
+    return held.join(rest, row, "left").select(*keys, score.alias("score"))

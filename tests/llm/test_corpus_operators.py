@@ -140,6 +140,13 @@ def test_language_model_is_a_distribution_and_reads_stretches_alike(spark):
     assert language_model.automaton(language_model.learn_ngrams(texts.limit(0))[0])[0].shape == (1, language_model.SYMBOLS)
 
 
+def test_alphabet_comes_from_whole_texts(spark):
+    # Made up: the frequent letters begin after 3000 others.
+    late = "".join(chr(0x3B1 + i % 17) for i in range(9000))
+    model, _ = language_model.learn_ngrams(spark.createDataFrame([("Ab \t\n" * 600 + late,), (None,)], "text string"))
+    assert model.alphabet == "ab" + "".join(sorted(set(late)))
+
+
 def test_rare_ngrams_count_however_little_workers_hold(spark):
     texts = spark.createDataFrame(list(made_up_texts(150)), "key bigint, text string, lang string")
     rows = [*enumerate(["kalo mitu kami", "schrein achung", "qqxz kalo", "", None, "中 tu"]), *((i + 10, t) for i, t, _ in made_up_texts(20, seed=5))]

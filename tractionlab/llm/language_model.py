@@ -19,7 +19,6 @@ digits, so every text has a probability.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -29,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractionlab.llm.frames import blocks, unused_names
+from tractionlab.llm.text_statistics import SPACES
 from tractionlab.sources.tables import materialized
 
 #: Symbols: the gap, 16 hex digits and the alphabet. Symbols a state remembers.
@@ -72,6 +72,23 @@ def symbols(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(found), np.cumsum([0, *lengths])[:-1]
 
 
+def count_characters(texts: DataFrame) -> DataFrame:
+    """(``point``, ``n``): how often each code point occurs in whole texts, A-Z as a-z."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0x110000, np.int64)
+        for batch in batches:
+            for block in blocks(batch[0]):
+                found = np.bincount(np.frombuffer("".join(block).encode("utf-32-le", "replace"), "<u4"))
+                total[: len(found)] += found
+        total[97:123] += total[65:91]
+        total[65:91] = 0
+        points = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(points), pa.array(total[points])], ["point", "n"])
+
+    return texts.mapInArrow(count, "point bigint, n bigint").groupBy("point").agg(F.sum("n").alias("n"))
+
+
 def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Several lists of n-grams and counts as one, in order."""
     grams = np.concatenate([g for g, _ in parts])
@@ -152,21 +169,18 @@ def all_weights(counts: list[DataFrame], model: NgramModel) -> tuple[DataFrame,
     return weights, found
 
 
-def learn_ngrams(texts: DataFrame, sample: int = 2000, states: int = STATES, held: int = HELD) -> tuple[NgramModel, DataFrame]:
+def learn_ngrams(texts: DataFrame, states: int = STATES, held: int = HELD) -> tuple[NgramModel, DataFrame]:
     """Learn from column ``text``: what workers hold, and the table of all weights.
 
     ``states`` and ``held`` bound what workers hold, and change no score.
 
-    The alphabet is the most frequent characters where ``sample`` texts begin; it
-    only decides which characters take one symbol. All counts are over all texts.
+    The alphabet is the most frequent characters of all texts; it only decides
+    which characters take one symbol.
     """
     texts = texts.select(F.coalesce("text", F.lit("")).alias("text"))
-    seen = Counter()
-    parts = texts.select(F.xxhash64("text").alias("order"), F.substring("text", 1, 2000).alias("part"))
-    for row in parts.orderBy("order", "part").limit(sample).select("part").collect():
-        seen.update(normal(row[0]))
-    seen.pop(" ", None)
-    alphabet = "".join(sorted(c for c, _ in seen.most_common(SYMBOLS - 17)))
+    characters = count_characters(texts).where(~F.col("point").isin([ord(c) for c in SPACES]))
+    frequent = characters.orderBy(F.desc("n"), "point").limit(SYMBOLS - 17).collect()
+    alphabet = "".join(sorted(chr(r.point) for r in frequent))
 
     # "n" counts an n-gram's places; "kinds" how many symbols were seen before it, which
     # says more of how well it fits a new context. The longest n-grams have places only.

@@ -143,26 +143,35 @@ def weight_key(gram: Column, length: int, is_context: bool) -> Column:
     return gram.bitwiseOR(F.lit((2 * length + is_context) << 6 * (MEMORY + 1)))
 
 
-def all_weights(counts: list[DataFrame], model: NgramModel) -> tuple[DataFrame, DataFrame]:
+def all_weights(counts: list[DataFrame], model: NgramModel, least: float) -> tuple[DataFrame, DataFrame]:
     """The stored weights (``key``, ``weight``) of all n-grams and contexts, and the longest n-grams.
 
     An n-gram's weight is the log10 probability of its last symbol after the
     others; a context's is what the shorter one's probabilities are lowered by
-    for symbols that never followed it.
+    for symbols that never followed it. N-grams whose context was seen ``least``
+    times are marked ``in_state``.
     """
     found = counts[0].sparkSession.createDataFrame([(i, float(p)) for i, p in enumerate(symbol_shares(model))], "gram bigint, share double")
     parts = [found.select(weight_key(F.col("gram"), 0, False).alias("key"), F.log10("share").alias("weight"))]
     for length in range(1, MEMORY + 1):
         less = F.get(F.array(*(F.lit(float(x)) for x in model.lowered[length])), F.least("kinds", F.lit(3)).cast("int"))
-        same = Window.partitionBy("context")
-        grams = counts[length].select("gram", "kinds", F.shiftright("gram", 6).alias("context"), less.alias("less"))
-        grams = grams.withColumns({"total": F.sum("kinds").over(same), "rest": F.sum("less").over(same), "place": F.row_number().over(same.orderBy("gram"))})
+        context = F.shiftright("gram", 6)
+        same = Window.partitionBy(context)
+        total, rest = F.sum("kinds").over(same), F.sum(less).over(same)
+        grams = counts[length].select(
+            "gram",
+            "kinds",
+            ((F.col("kinds") - less) / total).cast("float").alias("own"),
+            (rest / total).cast("float").alias("rest"),
+            (F.min("gram").over(same) == F.col("gram")).alias("first"),
+            (total >= least).alias("in_state"),
+        )
         shorter = found.select(F.col("gram").alias("shorter"), F.col("share").alias("backoff"))
         grams = grams.join(shorter, F.col("gram").bitwiseAND(64**length - 1) == F.col("shorter"))
-        share = (F.col("kinds") - F.col("less") + F.col("rest") * F.col("backoff")) / F.col("total")
-        found = materialized(grams.select("gram", "kinds", "context", "total", "place", (F.col("rest") / F.col("total")).alias("rest"), share.alias("share")), "ngram-shares")
+        share = (F.col("own") + F.col("rest") * F.col("backoff")).cast("float").alias("share")
+        found = materialized(grams.select("gram", "kinds", "in_state", share, F.when(F.col("first"), F.col("rest")).alias("rest")), "ngram-shares")
         parts.append(found.select(weight_key(F.col("gram"), length, False), F.log10("share")))
-        parts.append(found.where("place = 1").select(weight_key(F.col("context"), length, True), F.log10("rest")))
+        parts.append(found.where("rest IS NOT NULL").select(weight_key(context, length, True), F.log10("rest")))
     weights = parts[0]
     for part in parts[1:]:
         weights = weights.union(part)
@@ -198,8 +207,8 @@ def learn_ngrams(texts: DataFrame, states: int = STATES, held: int = HELD) -> tu
         shorter = F.col("gram").bitwiseAND(64**length - 1).alias("gram")
         grams = materialized(grams.groupBy(shorter).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")), "ngrams") if length else grams
     model = NgramModel(alphabet, contexts[::-1], lowered[::-1], np.zeros(0, np.int64), np.zeros(0, np.float32))
-    weights, longest = all_weights(counts[::-1], model)
-    others, room, fewest = longest.where(F.col("total") < least), held, None
+    weights, longest = all_weights(counts[::-1], model, least)
+    others, room, fewest = longest.where("NOT in_state"), held, None
     for n, grams_with_n in others.groupBy("kinds").count().orderBy(F.desc("kinds")).collect():
         room -= grams_with_n
         if room < 0:
@@ -315,15 +324,21 @@ def looked_up(grams: DataFrame, weights: DataFrame) -> DataFrame:
     """
     gram, entries = F.col("gram"), []
     for length in range(MEMORY + 1):
-        entries.append(F.struct(F.lit(length).alias("length"), F.lit(False).alias("is_context"), weight_key(gram.bitwiseAND(64 ** (length + 1) - 1), length, False).alias("key")))
+        if length < MEMORY:
+            entries.append((length, False, weight_key(gram.bitwiseAND(64 ** (length + 1) - 1), length, False)))
         if length:
-            context = F.shiftright(gram, 6).bitwiseAND(64**length - 1)
-            entries.append(F.struct(F.lit(length).alias("length"), F.lit(True).alias("is_context"), weight_key(context, length, True).alias("key")))
-    found = grams.select("gram").distinct().select("gram", F.inline(F.array(*entries))).join(weights, "key")
+            entries.append((length, True, weight_key(F.shiftright(gram, 6).bitwiseAND(64**length - 1), length, True)))
+    entries = [F.struct(F.lit(n).alias("length"), F.lit(c).alias("is_context"), key.alias("key")) for n, c, key in entries]
+
+    # Most were seen whole; only the others are taken apart.
+    whole = F.col("key").between(*(F.lit((2 * MEMORY + i << 6 * (MEMORY + 1)) - i) for i in (0, 1)))
+    found = grams.select("gram").distinct().withColumn("key", weight_key(gram, MEMORY, False))
+    found = materialized(found.join(weights.where(whole), "key", "left").select("gram", "weight"), "looked-up")
+    ends = found.where("weight IS NULL").select("gram", F.inline(F.array(*entries))).join(weights.where(~whole), "key")
     one = F.struct("length", "weight")
-    found = found.groupBy("gram").agg(F.max(F.when(~F.col("is_context"), one)).alias("seen"), F.collect_list(F.when(F.col("is_context"), one)).alias("contexts"))
+    ends = ends.groupBy("gram").agg(F.max(F.when(~F.col("is_context"), one)).alias("seen"), F.collect_list(F.when(F.col("is_context"), one)).alias("contexts"))
     lower = lambda total, c: total + F.when(c["length"] > F.col("seen.length"), c["weight"]).otherwise(0.0)
-    return found.select("gram", F.aggregate("contexts", F.col("seen.weight"), lower).alias("weight"))
+    return found.where("weight IS NOT NULL").union(ends.select("gram", F.aggregate("contexts", F.col("seen.weight"), lower)))
 
 
 def score_by_ngrams(df: DataFrame, model: NgramModel, weights: DataFrame, text: str = "text") -> DataFrame:

@@ -15,8 +15,9 @@ from tractionlab.llm.corpus_reports import documents_with_quality, packed_pieces
 from tractionlab.llm.frames import unused_names
 from tractionlab.sources.tables import materialized, read_table
 
-#: Texts less like every language than this are in none of them.
-LEAST_LIKENESS = 0.05
+#: Texts less like their nearest language than this are in none. Texts of a language
+#: are at about 1, and those of a language left out of training mostly below 0.4.
+LEAST_LIKENESS = 0.45
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     known = language.learn_languages(docs.select("text", "lang", F.col("doc_id").alias("key")))
     (found,) = unused_names(docs, "found")
     marked = docs.withColumn(found, language.language(F.col("text"), known))
-    return marked.where((F.col(found)["lang"] != language.UNKNOWN) & (F.col(found)["score"] >= LEAST_LIKENESS)).drop(found)
+    return marked.where((F.col(found)["lang"] != language.UNKNOWN) & (F.col(found)["likeness"] >= LEAST_LIKENESS)).drop(found)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

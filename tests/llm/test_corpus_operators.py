@@ -10,6 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tractionlab.llm import byte_bpe, chat_format, decision_list, fingerprints, language, language_model, packing, rule_ensemble
 from tractionlab.llm import sharding, simhash, text_statistics, word_frequencies
 from tractionlab.llm.frames import tokenizer_file
@@ -122,6 +123,20 @@ def test_language_of_held_out_texts(spark):
     assert test.select(language.language(F.col("text"), {}).alias("f")).where("f.lang != 'und'").count() == 0
 
 
+def test_texts_in_other_languages_are_dropped_and_short_ones_stay(spark):
+    # Made up: two known languages, and texts of syllables or letters that neither has.
+    rng = random.Random(3)
+    invent = lambda parts: " ".join("".join(rng.choices(parts, k=2)) for _ in range(rng.randint(5, 80)))
+    other = [invent(["pyö", "vää", "nok", "ris"]) for _ in range(100)] + [invent("абвгдежзиклмнопрст") for _ in range(100)]
+    known = spark.createDataFrame(list(made_up_texts(400)), "doc_id bigint, text string, lang string")
+    learned = language.learn_languages(known.withColumnRenamed("doc_id", "key"))
+    likeness = lambda df: [r[0] for r in df.select(language.language(F.col("text"), learned)["likeness"]).collect()]
+    short = known.withColumn("text", F.substring_index("text", " ", 5))
+    assert max(likeness(spark.createDataFrame([(t,) for t in other], "text string"))) < corpus_pipeline.LEAST_LIKENESS
+    assert np.mean(np.array(likeness(short)) >= corpus_pipeline.LEAST_LIKENESS) > 0.97
+    assert corpus_pipeline.known_languages(spark, known, "").count() == 400
+
+
 def test_language_model_is_a_distribution_and_reads_stretches_alike(spark):
     texts = spark.createDataFrame(list(made_up_texts(150)), "key bigint, text string, lang string")
     model, table = language_model.learn_ngrams(texts)

@@ -227,6 +227,15 @@ def test_chats_of_every_layout_read_back(spark):
         chat_format.format_chats(spark.range(1))
 
 
+def test_records_of_mixed_layouts_keep_their_turns(spark):
+    # Made-up turns: each record fills another layout of the same table.
+    kind = "messages array<struct<role: string, content: string>>, prompt string, completion string, instruction string, response string"
+    rows = [([("user", "a"), ("assistant", "b")], None, None, None, None), (None, "a", "b", None, None), ([], None, None, "a", "b"), (None, "a", None, None, None)]
+    chats = chat_format.format_chats(spark.createDataFrame(rows, kind).coalesce(1))
+    read = [[tuple(t) for t in r[0]] for r in chats.select(chat_format.read_turns(F.col("formatted"))).collect()]
+    assert read == [[("user", "a"), ("assistant", "b")]] * 3 + [[("user", "a"), ("assistant", "")]]
+
+
 def test_checksums_of_pieces_are_unsigned(odd):
     row = packing.tokenize(odd.where("text = 'one'").limit(1), tokenizer_file("byte_bpe_50k.tiktoken")).select("ids", F.crc32("ids")).first()
     assert row[1] == zlib.crc32(row[0])

@@ -1,6 +1,6 @@
 """Chat records of many layouts as one marked-up text with a loss mask.
 
-A table's nested field paths are hashed; the hash picks a mapping that turns its
+A table's nested field paths are hashed; the hash picks the mappings that turn its
 records into canonical turns, an array of (``role``, ``text``). Formatting marks
 each turn, and escapes anything in a text that looks like a mark, so that the
 turns can be read back exactly.
@@ -12,7 +12,9 @@ repeated turns are all kept. Input columns that have an output's name are replac
 
 from __future__ import annotations
 
+from functools import reduce
 from hashlib import sha256
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,11 +61,22 @@ MAPPINGS = {fingerprint(set(paths.split())): (set(paths.split()), turns) for pat
 
 
 def canonical_turns(df: DataFrame) -> Column:
-    """The turns of each record, by the first layout whose fields the table has; other fields are ignored."""
-    paths = field_paths(df.schema)
+    """The turns of each record, by the first layout that it fills; other fields are ignored.
+
+    A layout with all its fields filled goes before one with only some.
+    """
+    paths, whole, partly, plain = field_paths(df.schema), [], [], []
     for mark, (read, turns) in MAPPINGS.items():
         if fingerprint(paths & read) == mark:
-            return F.expr(turns)
+            columns = sorted({(path.split("[]")[0], "[]" in path) for path in read})
+            filled = [F.size(name) > 0 if is_array else F.col(name).isNotNull() for name, is_array in columns]
+            whole.append(F.when(reduce(and_, filled), F.expr(turns)))
+            partly.append(F.when(reduce(or_, filled), F.expr(turns)))
+            plain.append(F.expr(turns))
+    if len(plain) == 1:
+        return plain[0]
+    if plain:
+        return F.coalesce(*whole, *partly, *plain)
     raise ValueError(f"no known chat layout among the fields {sorted(paths)}")
 
 

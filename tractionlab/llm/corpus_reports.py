@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractionlab.llm import byte_bpe, decision_list, language, language_model, packing, rule_ensemble, sharding, simhash, word_frequencies
+from tractionlab.llm import byte_bpe, decision_list, filter_audit, language, language_model, packing, piece_bpe, rule_ensemble
+from tractionlab.llm import sharding, simhash, token_alignment, word_frequencies
 from tractionlab.llm.frames import tokenizer_file
 from tractionlab.llm.labelled import labelled_sample
-from tractionlab.llm.text_statistics import COUNTS, SHARES, with_statistics
+from tractionlab.llm.text_statistics import COUNTS, SHARES, characters, with_statistics, words
 from tractionlab.sources.tables import materialized, read_table
 
 #: Labels that a quality classifier is fitted on, at most.
@@ -120,3 +121,74 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def later_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``copied``: whether a smaller doc_id has the same ``digest``.
+
+    Only the first document of each digest is looked up, by digest and id, so a
+    text with very many copies does not gather in one task.
+    """
+    firsts = docs.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))
+    return docs.join(firsts, ["digest", "doc_id"], "left").withColumn("copied", F.col("first").isNull() & F.col("doc_id").isNotNull())
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five filters remove from each source in every order, and the good and toxic documents lost.
+
+    A: under 200 words. B: under half of the words distinct. C: over 2% capital
+    letters. D: a markup character. E: a copy of an earlier document.
+    """
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.withColumn("words", words(F.col("text")))
+    docs = docs.select(
+        "doc_id",
+        "source",
+        F.unhex(F.sha2("text", 256)).alias("digest"),
+        (F.size("words") < 200).alias("A"),
+        (100 * F.size(F.array_distinct("words")) < 50 * F.size("words")).alias("B"),
+        (100 * characters(F.col("text"), "A-Z") > 2 * F.length("text")).alias("C"),
+        F.col("text").rlike("[#$%&*|]").alias("D"),
+    )
+    docs = later_copies(materialized(docs, "filter-checks")).withColumnRenamed("copied", "E")
+    labels = read_table(spark, sf_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    steps = filter_audit.audit_filters(docs.join(labels, "doc_id", "left"), "source", list("ABCDE"), ["good", "toxic"])
+    return steps.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def aligned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how common its linked pairs of ids are."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    docs = token_alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
+    ids = lambda side: F.array_join(side.cast("array<string>"), ",")
+    tokens = lambda side: F.aggregate("groups", F.lit(0).cast("bigint"), lambda total, g: total + F.size(g[side]))
+    groups = F.array_join(F.transform("groups", lambda g: F.concat(ids(g["a"]), F.lit("|"), ids(g["b"]))), ";")
+    docs = docs.select(
+        "row",
+        "doc_id",
+        tokens("a").alias("n_a"),
+        tokens("b").alias("n_b"),
+        F.size("groups").cast("bigint").alias("n_groups"),
+        F.when(F.size("groups") == 0, "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"),
+        token_alignment.links(F.col("groups")).alias("links"),
+    )
+    docs = materialized(docs, "aligned-documents")
+    counts = F.broadcast(materialized(token_alignment.count_links(docs), "link-counts"))
+    found = docs.select("row", F.inline("links")).join(counts, ["a", "b"]).groupBy("row")
+    found = found.agg(F.count("*").alias("n_links"), F.count_if(F.col("count") == F.col("best")).alias("n_best"), F.sum("count").alias("count_sum"))
+    docs = docs.drop("links").join(found, "row", "left").na.fill(0, ["n_links", "n_best", "count_sum"])
+    return docs.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def piece_encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token counts and digests of each document's SentencePiece ids, and of what they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = piece_bpe.decode_pieces(piece_bpe.encode_pieces(docs, model), model)
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

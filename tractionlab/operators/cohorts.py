@@ -114,12 +114,23 @@ def cohort_table_from_activity(
     empty: str = "null",
 ) -> DataFrame:
     """The cohort table over a rollup (see the module docs for the metrics)."""
+    return _with_metrics(grid_with_cells(activity, spec)[0], spec, how, empty)
+
+
+def cohort_table_from_cells(cells: DataFrame, spec: EventSpec, how: Sequence[str] = METRICS, empty: str = "null") -> DataFrame:
+    """The cohort table over stored cells: ``cohort``, ``period``, ``unique_users`` and ``total``, with segment columns."""
+    by = list(spec.by)
+    cohorts = cells.where(F.col("period") == F.col("cohort")).select(*by, "cohort")
+    grid = cohort_grid(period_axis(cells, spec.by, spec.grain), cohorts, by)
+    return _with_metrics(join_keys(grid, cells, [*by, "cohort", "period"], how="left"), spec, how, empty)
+
+
+def _with_metrics(table: DataFrame, spec: EventSpec, how: Sequence[str], empty: str) -> DataFrame:
     if empty not in ("null", "zero"):
         raise ValueError("empty must be 'null' or 'zero'")
     metrics = resolve_metrics(how)
     by = list(spec.by)
-    table, _ = grid_with_cells(activity, spec)
-    units_type = activity.schema["units"].dataType
+    units_type = table.schema["total"].dataType
     if empty == "zero":
         table = table.select(
             *by, "cohort", "period", "period_num",

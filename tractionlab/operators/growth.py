@@ -301,25 +301,25 @@ def period_user_counts(events: DataFrame, spec: EventSpec) -> DataFrame:
     )
 
 
-def growth_components_since(activity: DataFrame, spec: EventSpec, since) -> DataFrame:
-    """Growth components of the axis periods from ``since`` on.
+def growth_components_of(activity: DataFrame, axis: DataFrame, changed: DataFrame, spec: EventSpec) -> DataFrame:
+    """Growth components of some axis periods only: those in ``changed`` (segment columns and ``period``).
 
-    Only the rollup rows from the axis period before ``since`` onward are
-    classified; each user's first period over the whole rollup tells apart
-    new users from returning ones. This is what an incremental refresh
-    recomputes when rows for ``since`` arrive late.
+    ``activity`` is the rollup of at least those periods and the axis periods
+    before them, with ``first_seen``, each user's first period over the whole
+    history, which tells apart new users from returning ones. This is what an
+    incremental refresh recomputes.
     """
-    by, user = list(spec.by), spec.user
+    keys = [*spec.by, "period"]
+    rows = join_keys(lifecycle_rows(activity, axis, spec), changed, keys, how="left_semi")
+    return _as_output(_component_sums(rows, list(spec.by)).select(*keys, *REPORT_COLUMNS), REPORT_COLUMNS, spec.simple)
+
+
+def growth_components_since(activity: DataFrame, spec: EventSpec, since) -> DataFrame:
+    """Growth components of the axis periods from ``since`` on, from the rollup of the whole history."""
+    keys = [*spec.by, spec.user]
     axis = period_axis(activity, spec.by, spec.grain)
-    # Each user's first period, and the last period of their segment before ``since``.
-    firsts = activity.groupBy(*by, user).agg(F.min("period").alias("first_seen"))
-    rows_from = axis.where((F.col("next_period") >= F.lit(since)) | (F.col("period") >= F.lit(since)))
-    recent = join_keys(activity, materialized(rows_from.select(*by, "period"), "period_axis"), [*by, "period"])
-    recent = join_keys(recent, firsts, [*by, user])
-    rows = lifecycle_rows(recent, axis, spec).where(F.col("period") >= F.lit(since))
-    sums = _component_sums(rows, by)
-    kept_axis = axis.where(F.col("period") >= F.lit(since)).select(*by, "period")
-    full = join_keys(kept_axis, sums, [*by, "period"], how="left")
-    zero = F.lit(0).cast(activity.schema["units"].dataType)
-    filled = full.select(*by, "period", *[F.coalesce(F.col(c), zero).alias(c) for c in REPORT_COLUMNS])
-    return _as_output(filled, REPORT_COLUMNS, spec.simple)
+    firsts = activity.groupBy(*keys).agg(F.min("period").alias("first_seen"))
+    read = axis.where((F.col("next_period") >= F.lit(since)) | (F.col("period") >= F.lit(since)))
+    recent = join_keys(activity, materialized(read.select(*spec.by, "period"), "period_axis"), [*spec.by, "period"])
+    changed = axis.where(F.col("period") >= F.lit(since)).select(*spec.by, "period")
+    return growth_components_of(join_keys(recent, firsts, keys), axis, changed, spec)

@@ -9,6 +9,8 @@ cells) works on the much smaller rollup.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,20 +53,24 @@ def event_units(events: DataFrame, spec: EventSpec, keep: tuple[str, ...] = ())
     )
 
 
-def user_period_activity(events: DataFrame, spec: EventSpec, materialize: bool = False) -> DataFrame:
+def user_period_activity(
+    events: DataFrame, spec: EventSpec, materialize: bool = False, partials: Mapping[str, Column] | None = None
+) -> DataFrame:
     """One row per segment, user and period with at least one counted row.
 
     Columns: segment columns, user, ``period``, ``events`` (row count) and
     ``units`` (summed value; bigint when each row is one unit, otherwise
     the exact decimal sum). With ``materialize=True`` the rollup is written
     once under the session's shared folder and read back, so that analyses
-    with several branches scan the raw events only once.
+    with several branches scan the raw events only once. ``partials`` are more
+    aggregates of a user's rows in one period to keep, by column name.
     """
     ev = counted_events(events, spec)
     keys = [*spec.by, spec.user]
     rollup = ev.groupBy(*[F.col(k) for k in keys], spec.grain.start(F.col(spec.time)).alias("period")).agg(
         F.count(F.lit(1)).alias("events"),
         (F.count(F.lit(1)) if spec.simple else F.sum(unit_value(ev, spec))).alias("units"),
+        *(value.alias(name) for name, value in (partials or {}).items()),
     )
     return materialized(rollup, "user_period_activity") if materialize else rollup
 

@@ -32,7 +32,7 @@ bounded by the number of periods.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -224,3 +224,26 @@ def cohort_metric(
 ) -> DataFrame:
     """A caller-defined aggregate of cohort-tagged events per (segment, cohort, period)."""
     return tagged.groupBy(*by, "cohort", "period").agg(aggregate.alias(label))
+
+
+def cohort_metric_in_one_scan(
+    events: DataFrame, spec: EventSpec, partials: Mapping[str, Column], metric: Column, label: str
+) -> DataFrame:
+    """The cohort grid with a caller's metric, and its share of the cohort's first period.
+
+    ``partials`` are aggregates over the rows of one user in one period, kept in
+    the rollup under their names; ``metric`` combines them over the users of a
+    cell. So the metric survives the reduction of the rows, and the events are
+    scanned once and never joined::
+
+        {"n": F.count("*")}, F.sum("n")                      # rows
+        {"spent": F.sum("amount")}, F.sum("spent")           # a sum
+        {"best": F.max("score")}, F.avg("best")              # a mean over users
+        {"ids": F.hll_sketch_agg("item")},
+        F.hll_sketch_estimate(F.hll_union_agg("ids"))        # distinct items, estimated
+    """
+    by = list(spec.by)
+    activity = user_period_activity(events, spec, materialize=True, partials=partials)
+    cells = with_cohort(activity, spec).groupBy(*by, "cohort", "period").agg(metric.alias(label))
+    cohorts = cells.where(F.col("period") == F.col("cohort")).select(*by, "cohort")
+    return attach_metric(cohort_grid(period_axis(activity, spec.by, spec.grain), cohorts, by), cells, label, by)

@@ -2,46 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_category
+from ..sources.tables import materialized
 
 
-def _unpivot(row_df: DataFrame, names: Sequence[str], value_name: str) -> DataFrame:
-    """One-row table of per-column results to (column_name, value) rows."""
-    pairs = [F.struct(F.lit(n).alias("column_name"), F.col(f"`{n}`").cast("bigint").alias(value_name)) for n in names]
-    return row_df.select(F.inline(F.array(*pairs)))
+def _per_column(df: DataFrame, measure: Callable[[str], Column], name: str) -> DataFrame:
+    """``measure`` of each column, one row per column.
+
+    Each column has its own scan that reads only that column, so the table is
+    read once in all and no row is copied for another column's sake.
+    """
+    def measured(column: str) -> DataFrame:
+        value = df.select(F.col(f"`{column}`").alias("value")).agg(measure("value").cast("bigint").alias(name))
+        return value.select(F.lit(column).alias("column_name"), name)
+
+    return reduce(DataFrame.union, map(measured, df.columns))
 
 
 def column_cardinality(df: DataFrame) -> DataFrame:
     """Exact distinct non-null values of every column, one row per column.
 
-    Values compare exactly (case, white space and Unicode form matter). All
-    columns are counted in one aggregation; Spark expands it into one distinct
-    group per column and aggregates each partially before the shuffle.
+    Values compare exactly (case, white space and Unicode form matter). Values
+    are made distinct within each task before they are shuffled.
     """
-    names = df.columns
-    counts = df.agg(*[F.count_distinct(F.col(f"`{n}`")).alias(n) for n in names])
-    return _unpivot(counts, names, "distinct_values")
+    return _per_column(df, F.count_distinct, "distinct_values")
 
 
 def approx_column_cardinality(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values of every column.
 
-    Each row is unfolded into one ``(column, value)`` pair per column and a
-    sketch is kept per column name, so a task holds one small sketch per
-    column and only sketches cross the shuffle. Values are compared by their
-    text form, which is one-to-one for every atomic type. ``rsd`` is the
+    Only one small sketch per task and column is shuffled. ``rsd`` is the
     relative standard deviation of the estimate (1% by default).
     """
-    names = df.columns
-    pairs = [F.struct(F.lit(n).alias("column_name"), F.col(f"`{n}`").cast("string").alias("value")) for n in names]
-    unfolded = df.select(F.inline(F.array(*pairs)))
-    est = unfolded.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("distinct_estimate"))
-    return est.select("column_name", F.col("distinct_estimate").cast("bigint").alias("distinct_estimate"))
+    return _per_column(df, lambda c: F.approx_count_distinct(c, rsd), "distinct_estimate")
 
 
 def preview_rows(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
@@ -62,13 +61,14 @@ def count_by_month_and_category(df: DataFrame, user: str, time: str, category: s
     """Counted rows per month of year, one column per cleaned category value.
 
     Pairs with no rows are null. The distinct category values become columns
-    (sorted); they are the only data collected to the Spark driver.
+    (sorted); they are the only data collected to the Spark driver. The counts
+    are stored first, so finding the values and pivoting scan the rows once.
     """
     counted = df.where(F.col(user).isNotNull() & F.col(time).isNotNull() & F.col(category).isNotNull())
     pairs = counted.groupBy(F.month(time).alias("month"), clean_category(F.col(category)).alias("_cat")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    return pairs.groupBy("month").pivot("_cat").agg(F.first("_n"))
+    return materialized(pairs, "month_and_category").groupBy("month").pivot("_cat").agg(F.first("_n"))
 
 
 def exact_sum(amount: Column, scale: int | None = 12) -> Column:

@@ -13,6 +13,7 @@ from ..operators.cohorts import (
     attach_metric,
     cohort_grid as _cohort_grid,
     cohort_metric,
+    cohort_metric_in_one_scan,
     cohort_sizes as _cohort_sizes,
     cohort_table,
     cohort_table_from_activity,
@@ -235,32 +236,24 @@ def cohort_custom_metric(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_variety_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Mean distinct action kinds per active user in each monthly cohort cell.
 
-    Actions are first reduced to distinct (user, month, kind) with a map-side
-    partial aggregate; only those rows are joined to the users' cohorts, so
-    no raw event crosses a join. The cohorts come from the grid's stored
-    rollup, so the actions are scanned twice in all (rollup and kinds).
+    Each user's number of kinds in a month is kept in the rollup, so the actions
+    are scanned once.
     """
-    counted = counted_events(t.actions(spark, folder), t.ACTIONS)
-    kinds = counted.select(
-        "user_id", t.ACTIONS.grain.start(F.col("acted_at")).alias("period"), clean_category(F.col("action")).alias("kind")
-    ).distinct()
-    per_user = kinds.groupBy("user_id", "period").agg(F.count("kind").alias("kinds"))
-    grid, users = cohort_grid_and_users(spark, folder)
-    tagged = join_keys(per_user, users.select("user_id", "cohort"), ["user_id"])
-    metric = tagged.groupBy("cohort", "period").agg(F.avg("kinds").alias("variety"))
-    attached = attach_metric(grid, metric, "variety")
-    return attached.select(*GRID, "variety", "perc_variety")
+    kinds = {"kinds": F.count_distinct(clean_category(F.col("action")))}
+    table = cohort_metric_in_one_scan(t.actions(spark, folder), t.ACTIONS, kinds, F.avg("kinds"), "variety")
+    return table.select(*GRID, "variety", "perc_variety")
 
 
 def caller_metric_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """A caller-defined aggregate of cohort-tagged actions per cohort and month.
 
-    Here the aggregate is the number of distinct sightings the cohort's users
-    reported in the month, with its share of the cohort's first month. Any
-    aggregate ``Column`` over cohort-tagged actions can take its place
-    (``cohort_metric``); this one is first reduced to distinct (user, month,
-    sighting) so that only reduced rows are joined to the users' cohorts, and
-    the most active users' cohorts come from a bounded broadcast.
+    The aggregate is the number of distinct sightings the cohort's users reported
+    in the month, with its share of the cohort's first month. A sighting can be
+    reported by several users, so exact counts cannot be merged from counts per
+    user: the rows are reduced to distinct (user, month, sighting) and only those
+    are joined to the users' cohorts, the most active users' from a bounded
+    broadcast. Metrics that merge (rows, sums, means, estimates) need no join: see
+    ``cohort_metric_in_one_scan``.
     """
     counted = counted_events(t.actions(spark, folder), t.ACTIONS)
     reported = counted.where(clean_category(F.col("action")) == "report").select(

@@ -15,6 +15,7 @@ from ..operators.activity import user_period_activity
 from ..operators.growth import (
     RATE_COLUMNS,
     REPORT_COLUMNS,
+    add_growth_ratios,
     compound_growth,
     growth_accounting,
     growth_components,
@@ -27,8 +28,9 @@ from ..operators.panel import user_amount_change as _user_amount_change
 from ..operators.panel import user_lifecycle_status as _user_lifecycle_status
 from ..operators.panel import user_period_panel as _user_period_panel
 from ..operators.reports import growth_stack as _growth_stack
+from ..operators.rollups import catalogued_activity
 from ..operators.versions import first_arrivals, latest_versions
-from ..sources.tables import fresh_folder, materialized, stored
+from ..sources.tables import fresh_folder, materialized, stored, table_path
 from . import app_tables as t
 
 FULL_REPORT = ("period", *REPORT_COLUMNS, *RATE_COLUMNS, "growth_rate", "gross_retention", "quick_ratio", "net_churn")
@@ -74,7 +76,9 @@ def growth_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _monthly_action_report(spark: SparkSession, folder: str) -> DataFrame:
-    return growth_accounting(t.actions(spark, folder), t.ACTIONS)
+    """The monthly report of actions; the ratio reports below share one stored rollup."""
+    activity = catalogued_activity(spark, table_path(folder, "user_actions"), t.ACTIONS)
+    return add_growth_ratios(growth_components_from_activity(activity, t.ACTIONS))
 
 
 def growth_component_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,12 +283,6 @@ def user_amount_change(spark: SparkSession, folder: str) -> DataFrame:
     return _user_amount_change(t.bookings(spark, folder), t.BOOKINGS)
 
 
-def growth_report(spark: SparkSession, folder: str, grain: str = "m") -> DataFrame:
-    """The monthly (or other grain) action report with ratios, for ad-hoc use."""
-    return growth_accounting(t.actions(spark, folder), t.ACTIONS.with_grain(Grain(grain)), with_label=True)
-
-
-
 def revenue_growth_28d_fixed(spark: SparkSession, folder: str) -> DataFrame:
     """Booking revenue growth over fixed 28-day blocks counted from Monday 1970-01-05.
 

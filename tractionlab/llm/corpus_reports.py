@@ -161,16 +161,18 @@ def aligned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How two tokenizers' tokens line up in each document, and how common its linked pairs of ids are."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     docs = token_alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
-    ids = lambda side: F.array_join(side.cast("array<string>"), ",")
-    tokens = lambda side: F.aggregate("groups", F.lit(0).cast("bigint"), lambda total, g: total + F.size(g[side]))
-    groups = F.array_join(F.transform("groups", lambda g: F.concat(ids(g["a"]), F.lit("|"), ids(g["b"]))), ";")
+    tokens = lambda side: F.size(F.flatten(f"groups.{side}")).cast("bigint")
+    # As text, groups read "[{[1, 2], [3]}, {[4], [5]}]"; the digest is of "1,2|3;4|5".
+    groups = F.col("groups").cast("string")
+    for written, short in (("]}, {[", ";"), ("], [", "|"), (", ", ",")):
+        groups = F.replace(groups, F.lit(written), F.lit(short))
     docs = docs.select(
         "row",
         "doc_id",
         tokens("a").alias("n_a"),
         tokens("b").alias("n_b"),
         F.size("groups").cast("bigint").alias("n_groups"),
-        F.when(F.size("groups") == 0, "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"),
+        F.when(F.size("groups") == 0, "").otherwise(F.sha2(F.btrim(groups, F.lit("[{}]")), 256)).alias("groups_sha256"),
         token_alignment.links(F.col("groups")).alias("links"),
     )
     docs = materialized(docs, "aligned-documents")

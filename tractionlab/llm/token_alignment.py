@@ -117,10 +117,8 @@ def align_tokens(df: DataFrame, rank_file: str, model_file: str, text: str = "te
             return (a, b) if kept else ([], [])
 
         for texts in batches:
-            found = [pa.array([], pa.list_(GROUP))]
-            for block in blocks(texts):
-                found.append(grouped(list(map(tokens, block, encode_block(block, second, table))), a_sizes, b_sizes))
-            yield pa.concat_arrays(found)
+            for block in blocks(texts):  # Groups take far more memory than texts, so they leave block by block.
+                yield grouped(list(map(tokens, block, encode_block(block, second, table))), a_sizes, b_sizes)
 
     return df.withColumn(output, F.arrow_udf(align, "array<struct<a: array<int>, b: array<int>>>")(df[text]))
 

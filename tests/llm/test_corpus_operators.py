@@ -1,6 +1,7 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, on small made-up rows."""
 
 import random
+import string
 import zlib
 from collections import Counter
 
@@ -176,7 +177,7 @@ def test_rare_ngrams_count_however_little_workers_hold(spark):
 def test_word_scores_equal_brute_force(spark, odd):
     counts = word_frequencies.count_tokens(odd.where("doc_id > 1"))
     found = word_frequencies.score_by_frequency(odd, counts, frequent=3).collect()
-    lower = str.maketrans(word_frequencies.UPPER, word_frequencies.LOWER)
+    lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
     split = lambda t: [w.decode() for w in (t or "").translate(lower).encode().split()] + [""]
     seen = Counter(w for i, t in enumerate(ODD) if i != 3 and i // 2 > 1 for w in split(t))
     n, total = seen.total(), np.log10(seen.total() + 0.5 * (len(seen) + 1))
@@ -184,6 +185,15 @@ def test_word_scores_equal_brute_force(spark, odd):
     assert Counter((r.n_tokens, r.n_known, round(r.base_score, 6)) for r in found) == expected and found[0].train_tokens == n
 
 
+def test_scores_replace_columns_of_their_name_and_keep_others(spark):
+    rows = spark.createDataFrame([(1, "a b", 7, 8, "w", "r"), (2, None, 7, 8, "w", "r")], "place int, text string, n_tokens int, score int, word string, row string")
+    by_words = word_frequencies.score_by_frequency(rows, word_frequencies.count_tokens(rows))
+    by_ngrams = language_model.score_by_ngrams(rows, *language_model.learn_ngrams(rows))
+    assert sorted(by_words.columns) == ["base_score", "n_known", "n_tokens", "place", "row", "score", "train_tokens", "word"]
+    assert [tuple(r) for r in by_words.orderBy("place").select("n_tokens", "score", "word", "row").collect()] == [(3, 8, "w", "r"), (1, 8, "w", "r")]
+    assert sorted(by_ngrams.columns) == ["n_tokens", "place", "row", "score", "word"] and by_ngrams.where("score < 0").count() == 2
+
+
 def test_statistics_and_learned_rules(spark, odd):
     counted = {r.text: r for r in text_statistics.with_statistics(odd).collect()}
     assert [counted["a b\n\na b\n"][c] for c in text_statistics.COUNTS] == [4, 4, 0, 1, 0]

@@ -105,8 +105,9 @@ def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", (fold(5) == 1).alias("held_out"))
     docs = materialized(docs.withColumn("place", F.monotonically_increasing_id()), "numbered-documents")
     training = docs.where("NOT held_out")
+    found = word_frequencies.score_by_frequency(docs, word_frequencies.count_tokens(training))
     scores = language_model.score_by_ngrams(docs.select("place", "text"), *language_model.learn_ngrams(training))
-    found = word_frequencies.score_by_frequency(docs, word_frequencies.count_tokens(training)).join(scores, "place")
+    found = found.join(scores, "place")
     return found.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tractionlab.llm.frames import blocks, unused_names
 from tractionlab.llm.text_statistics import SPACES
-from tractionlab.sources.tables import materialized
+from tractionlab.sources.tables import fresh_folder, materialized, stored, write_table
 
 #: Symbols: the gap, 16 hex digits and the alphabet. Symbols a state remembers.
 SYMBOLS, MEMORY = 64, 6
@@ -143,22 +143,23 @@ def weight_key(gram: Column, length: int, is_context: bool) -> Column:
     return gram.bitwiseOR(F.lit((2 * length + is_context) << 6 * (MEMORY + 1)))
 
 
-def all_weights(counts: list[DataFrame], model: NgramModel, least: float) -> tuple[DataFrame, DataFrame]:
+def all_weights(spark: SparkSession, counts: list[str], model: NgramModel, least: float) -> tuple[DataFrame, DataFrame]:
     """The stored weights (``key``, ``weight``) of all n-grams and contexts, and the longest n-grams.
 
     An n-gram's weight is the log10 probability of its last symbol after the
     others; a context's is what the shorter one's probabilities are lowered by
     for symbols that never followed it. N-grams whose context was seen ``least``
-    times are marked ``in_state``.
+    times are marked ``in_state``. ``counts`` are the folders of the counts by length,
+    which are emptied as soon as their weights are stored.
     """
-    found = counts[0].sparkSession.createDataFrame([(i, float(p)) for i, p in enumerate(symbol_shares(model))], "gram bigint, share double")
+    found = spark.createDataFrame([(i, float(p)) for i, p in enumerate(symbol_shares(model))], "gram bigint, share double")
     parts = [found.select(weight_key(F.col("gram"), 0, False).alias("key"), F.log10("share").alias("weight"))]
     for length in range(1, MEMORY + 1):
         less = F.get(F.array(*(F.lit(float(x)) for x in model.lowered[length])), F.least("kinds", F.lit(3)).cast("int"))
         context = F.shiftright("gram", 6)
         same = Window.partitionBy(context)
         total, rest = F.sum("kinds").over(same), F.sum(less).over(same)
-        grams = counts[length].select(
+        grams = spark.read.parquet(counts[length]).select(
             "gram",
             "kinds",
             ((F.col("kinds") - less) / total).cast("float").alias("own"),
@@ -170,6 +171,7 @@ def all_weights(counts: list[DataFrame], model: NgramModel, least: float) -> tup
         grams = grams.join(shorter, F.col("gram").bitwiseAND(64**length - 1) == F.col("shorter"))
         share = (F.col("own") + F.col("rest") * F.col("backoff")).cast("float").alias("share")
         found = materialized(grams.select("gram", "kinds", "in_state", share, F.when(F.col("first"), F.col("rest")).alias("rest")), "ngram-shares")
+        write_table(spark.range(0), counts[length])
         parts.append(found.select(weight_key(F.col("gram"), length, False), F.log10("share")))
         parts.append(found.where("rest IS NOT NULL").select(weight_key(context, length, True), F.log10("rest")))
     weights = parts[0]
@@ -193,10 +195,12 @@ def learn_ngrams(texts: DataFrame, states: int = STATES, held: int = HELD) -> tu
 
     # "n" counts an n-gram's places; "kinds" how many symbols were seen before it, which
     # says more of how well it fits a new context. The longest n-grams have places only.
-    grams = materialized(count_ngrams(texts, alphabet).withColumn("kinds", F.col("n")), "ngrams")
+    spark = texts.sparkSession
+    folder = fresh_folder(spark, "ngrams")
+    grams = stored(spark, count_ngrams(texts, alphabet).withColumn("kinds", F.col("n")), folder)
     least, contexts, lowered, counts = (grams.agg(F.sum("n")).first()[0] or 0) / states, [], [], []
     for length in range(MEMORY, -1, -1):
-        counts.append(grams)
+        counts.append(folder)
         lowered.append(discounts(dict(grams.where("kinds <= 4").groupBy("kinds").count().collect())))
         context = F.shiftright("gram", 6).alias("context")
         states = grams.groupBy(context).agg(F.sum("n").alias("total")).where(F.col("total") >= least).select("context")
@@ -205,9 +209,11 @@ def learn_ngrams(texts: DataFrame, states: int = STATES, held: int = HELD) -> tu
         names, rows = np.unique(found["context"].to_numpy(), return_inverse=True)
         contexts.append((names, rows.astype(np.int32), found["symbol"].to_numpy().astype(np.uint8), found["kinds"].to_numpy()))
         shorter = F.col("gram").bitwiseAND(64**length - 1).alias("gram")
-        grams = materialized(grams.groupBy(shorter).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")), "ngrams") if length else grams
+        if length:
+            folder = fresh_folder(spark, "ngrams")
+            grams = stored(spark, grams.groupBy(shorter).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")), folder)
     model = NgramModel(alphabet, contexts[::-1], lowered[::-1], np.zeros(0, np.int64), np.zeros(0, np.float32))
-    weights, longest = all_weights(counts[::-1], model, least)
+    weights, longest = all_weights(spark, counts[::-1], model, least)
     others, room, fewest = longest.where("NOT in_state"), held, None
     for n, grams_with_n in others.groupBy("kinds").count().orderBy(F.desc("kinds")).collect():
         room -= grams_with_n
@@ -342,9 +348,9 @@ def looked_up(grams: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def score_by_ngrams(df: DataFrame, model: NgramModel, weights: DataFrame, text: str = "text") -> DataFrame:
-    """``df`` without its text, with ``score``, the log10 probability of each whole text."""
+    """``df`` without its text, with ``score``, the log10 probability of each whole text, in place of any column of that name."""
     row, found, added = unused_names(df, "row", "found", "added")
-    keys = [c for c in df.columns if c != text]
+    keys = [c for c in df.columns if c.lower() not in (text.lower(), "score")]
     held = materialized(df.select(*keys, F.monotonically_increasing_id().alias(row), held_scores(F.col(text), model).alias(found)), "held-scores")
     rest = held.select(row, F.explode(F.col(found)["open"]).alias("gram"))
     rest = rest.join(looked_up(rest, weights), "gram").groupBy(row).agg(F.sum("weight").alias(added))

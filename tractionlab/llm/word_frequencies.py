@@ -1,71 +1,88 @@
 """Word frequencies of a corpus, and texts scored by them.
 
-A text's tokens are its words with A-Z in lower case and one end. Tokens travel
-as 64-bit hashes.
+A text's tokens are its words with A-Z in lower case and one end, which is the
+empty word. Texts are split in Python workers, many words at a time; only
+distinct words with their counts, and the rarer words of each text, are shuffled.
 
 Defined results: null texts count as empty and have their end only. Rows are
-scored one by one, so repeated rows and ids change nothing.
+scored one by one, so repeated rows and ids change nothing. An input column that
+has an output's name is replaced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import Counter
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractionlab.llm.frames import unused_names
-from tractionlab.llm.text_statistics import words
+from tractionlab.llm.frames import blocks, each, unused_names, without
 from tractionlab.sources.tables import materialized
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Distinct words that a task counts before it hands them on.
+COUNTED_WORDS = 500_000
 
 
-def tokens(text: Column) -> Column:
-    """One row per token of a text, hashed. The end is the empty string, which no word is."""
-    return F.explode(F.concat(words(F.coalesce(text, F.lit(""))), F.array(F.lit(""))))
+def words(text: str) -> list[bytes]:
+    """The words of a text, split at ASCII white space, with A-Z in lower case."""
+    return text.encode("utf-8", "replace").lower().split()
 
 
-def token_hash(word: Column) -> Column:
-    """The hash of a word with A-Z, and no other letters, in lower case."""
-    plain = F.octet_length(word) == F.length(word)
-    return F.xxhash64(F.when(plain, F.lower(word)).otherwise(F.translate(word, UPPER, LOWER)))
+def count_tokens(texts: DataFrame) -> DataFrame:
+    """(``word``, ``n``): how often each token occurs in column ``text``, stored."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[bytes] = Counter()
+        part = lambda: pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+        for batch in batches:
+            for block in blocks(batch[0]):
+                counts.update(words("\n".join(block)))
+                counts[b""] += len(block)
+                if len(counts) > COUNTED_WORDS:
+                    yield part()
+                    counts.clear()
+        yield part()
 
-def count_tokens(texts: DataFrame) -> DataFrame:
-    """(``token``, ``n``): how often each token occurs in column ``text``, stored."""
-    found = texts.select(tokens(F.col("text")).alias("word")).select(token_hash(F.col("word")).alias("token"))
-    return materialized(found.groupBy("token").agg(F.count("*").alias("n")), "token-counts")
+    found = texts.select("text").mapInArrow(count, "word binary, n bigint")
+    return materialized(found.groupBy("word").agg(F.sum("n").alias("n")), "token-counts")
 
 
 def score_by_frequency(df: DataFrame, counts: DataFrame, text: str = "text", frequent: int = 200_000) -> DataFrame:
     """``df`` without its text, with ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
     ``base_score`` sums log10((c + 0.5) / (N + 0.5 (V + 1))) over a text's tokens.
-    The ``frequent`` most frequent tokens, most of any text, are looked up in a
-    broadcast table of that size; each text's other tokens are joined to all counts.
+    Workers hold the ``frequent`` most frequent tokens, most of any text; each
+    text's other tokens are joined to all counts.
     """
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    row, word, token, rare, n, hits, known, gain = unused_names(df, "row", "word", "token", "rare", "n", "hits", "known", "gain")
-    counts = counts.select(F.col("token").alias(rare), F.col("n").alias(n))
-    top = counts.orderBy(F.desc(n), rare).limit(frequent).withColumnRenamed(rare, token)
-    keys = [c for c in df.columns if c != text] + [row]
-    found = df.withColumn(row, F.monotonically_increasing_id()).select(*keys, tokens(F.col(text)).alias(word))
-    found = found.select(*keys, token_hash(F.col(word)).alias(token)).join(F.broadcast(top), token, "left")
-    # One row for all frequent tokens of a text, and one for each other token.
-    parts = found.groupBy(*keys, F.when(F.col(n).isNull(), F.col(token)).alias(rare)).agg(
-        F.count("*").alias(hits), F.count(n).alias(known), F.sum(F.log10(F.col(n) + 0.5)).alias(gain)
-    )
-    spread = F.coalesce(rare, F.xxhash64(row))  # so that rows without a rare token do not meet in one task
-    parts = parts.withColumn(token, spread).join(counts.select(F.col(rare).alias(token), n), token, "left")
-    is_rare = F.col(rare).isNotNull()
-    joined = F.coalesce(F.when(is_rare, F.col(n)), F.lit(0))
-    log_total = F.lit(total + 0.5 * (kinds + 1))
-    return (
-        parts.groupBy(*keys)
-        .agg(
-            F.sum(hits).alias("n_tokens"),
-            F.sum(F.when(is_rare, F.when(joined > 0, F.col(hits)).otherwise(0)).otherwise(F.col(known))).alias("n_known"),
-            F.lit(total).cast("bigint").alias("train_tokens"),
-            (F.sum(F.when(is_rare, F.col(hits) * F.log10(joined + 0.5)).otherwise(F.col(gain))) - F.sum(hits) * F.log10(log_total)).alias("base_score"),
-        )
-        .drop(row)
-    )
+    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
+    shared = df.sparkSession.sparkContext.broadcast((top["word"].to_pylist(), np.log10(top["n"].to_numpy() + 0.5).tolist()))
+
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        gains = dict(zip(*shared.value, strict=True))
+        for texts in batches:
+            rows = []
+            for content in each(texts):
+                tokens = [*words(content), b""]
+                rare = [word for word in tokens if word not in gains]
+                gain = sum([gains[word] for word in tokens if word in gains])
+                rows.append((len(tokens), gain, rare))
+            sizes, sums, rare = zip(*rows, strict=True) if rows else ((), (), ())
+            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.binary()))], ["tokens", "gain", "rare"])
+
+    row, found, seen, added = unused_names(df, "row", "found", "seen", "added")
+    scored = df.select(*without(df, text).columns, F.arrow_udf(score, "tokens bigint, gain double, rare array<binary>")(df[text]).alias(found))
+    scored = materialized(scored.withColumn(row, F.monotonically_increasing_id()), "word-scores")
+    rest = scored.select(row, F.explode(F.col(found)["rare"]).alias("word")).join(counts, "word", "left")
+    rest = rest.groupBy(row).agg(F.count("n").alias(seen), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias(added))
+    size, zero = F.col(found)["tokens"], F.lit(0)
+    outputs = {
+        "n_tokens": size,
+        "n_known": size - F.size(F.col(found)["rare"]) + F.coalesce(seen, zero),
+        "train_tokens": F.lit(total).cast("bigint"),
+        "base_score": F.col(found)["gain"] + F.coalesce(added, F.lit(0.0)) - size * F.log10(F.lit(total + 0.5 * (kinds + 1))),
+    }
+    return scored.join(rest, row, "left").withColumns(outputs).drop(row, found, seen, added)

@@ -30,8 +30,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    judged = documents_with_quality(docs, read_table(spark, sf_dir, "labels"))
-    return judged.where("kept").select(*docs.columns)
+    # All columns travel as one, so none meets a statistic of the same name.
+    packed = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    return documents_with_quality(packed, read_table(spark, sf_dir, "labels")).where("kept").select("document.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ from tractionlab.sources.tables import fresh_folder, materialized, stored, write
 SYMBOLS, MEMORY = 64, 6
 
 #: A state's context makes up at least one part in so many of all symbols.
-STATES = 2**20
+STATES = 2**19
 
 #: N-grams in other contexts that workers hold, at most.
 HELD = 2**21

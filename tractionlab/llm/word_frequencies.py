@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractionlab.llm.frames import blocks, each, unused_names, without
+from tractionlab.llm.frames import blocks, unused_names, without
 from tractionlab.sources.tables import materialized
 
 #: Distinct words that a task counts before it hands them on.
-COUNTED_WORDS = 500_000
+COUNTED_WORDS = 100_000
 
 
 def words(text: str) -> list[bytes]:
@@ -59,19 +59,20 @@ def score_by_frequency(df: DataFrame, counts: DataFrame, text: str = "text", fre
     """
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
-    shared = df.sparkSession.sparkContext.broadcast((top["word"].to_pylist(), np.log10(top["n"].to_numpy() + 0.5).tolist()))
+    shared = df.sparkSession.sparkContext.broadcast((top["word"].combine_chunks(), np.log10(top["n"].to_numpy() + 0.5)))
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        gains = dict(zip(*shared.value, strict=True))
+        frequent_words, logs = shared.value
+        gains = dict(zip(frequent_words.to_pylist(), logs.tolist(), strict=True))
         for texts in batches:
-            rows = []
-            for content in each(texts):
-                tokens = [*words(content), b""]
-                rare = [word for word in tokens if word not in gains]
-                gain = sum([gains[word] for word in tokens if word in gains])
-                rows.append((len(tokens), gain, rare))
-            sizes, sums, rare = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.binary()))], ["tokens", "gain", "rare"])
+            for block in blocks(texts):
+                sizes, sums, rare = [], [], []
+                for tokens in ([*words(content), b""] for content in block):
+                    sizes.append(len(tokens))
+                    sums.append(sum([gains[word] for word in tokens if word in gains]))
+                    rare.append([word for word in tokens if word not in gains])
+                columns = pa.array(sizes, pa.int64()), pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.binary()))
+                yield pa.StructArray.from_arrays(columns, ["tokens", "gain", "rare"])
 
     row, found, seen, added = unused_names(df, "row", "found", "seen", "added")
     scored = df.select(*without(df, text).columns, F.arrow_udf(score, "tokens bigint, gain double, rare array<binary>")(df[text]).alias(found))

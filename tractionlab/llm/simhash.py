@@ -28,11 +28,15 @@ from xxhash import xxh64_intdigest
 
 from tractionlab.llm.components import connected_components
 from tractionlab.llm.frames import each
+from tractionlab.operators.keys import lookup_join
 from tractionlab.sources.tables import materialized
 
 #: Shingles of a text that are hashed at a time.
 BLOCK = 100_000
 
+#: Tiles with the same population counts that a task compares with others at a time.
+TILES_TOGETHER = 16
+
 
 def fingerprint(text: bytes, shingle: int, seed: int) -> int:
     """The SimHash of UTF-8 ``text``, as a signed 64-bit integer.
@@ -92,7 +96,8 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, tile: int = 512) ->
 
     ``fingerprints`` has one bigint column without repeats. Tiles have about
     ``tile`` members. Fingerprints nearer than the radius are always connected
-    by the links, though not each pair by a link of its own.
+    by the links, though not each pair by a link of its own. Common population
+    counts have many tiles, which are dealt out in parts of ``TILES_TOGETHER``.
     """
     (name,) = fingerprints.columns
     base = 17 + 2 * radius  # a count of 0 to 16, moved by up to the radius either way
@@ -102,17 +107,20 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, tile: int = 512) ->
     moves = F.array(*(F.lit(sum(x * base**i for i, x in enumerate(s))) for s in steps))
 
     marked = fingerprints.select(F.col(name).alias("member"), signature.cast("int").alias("signature"))
-    sizes = marked.groupBy("signature").agg(F.ceil(F.count("*") / tile).alias("tiles"))
+    # There are at most 17**4 signatures, so what is known of each can be broadcast.
+    sizes = F.broadcast(marked.groupBy("signature").agg(F.ceil(F.count("*") / tile).alias("tiles")))
     tiles = materialized(
         marked.join(sizes, "signature")
         .groupBy("signature", F.pmod(F.xxhash64("member"), "tiles").alias("tile"))
         .agg(F.collect_list("member").alias("members")),
         "tiles",
-    )
+    ).withColumn("part", F.floor(F.col("tile") / TILES_TOGETHER))
+    parts = F.broadcast(tiles.groupBy("signature").agg(F.max("part").alias("last_part")))
     first = tiles.select(
         F.col("members").alias("a"), F.col("tile").alias("first_tile"), F.col("signature").alias("own"), F.explode(moves).alias("move")
     ).withColumn("signature", F.col("own") + F.col("move"))
-    pairs = first.join(tiles, "signature").where("move != 0 OR first_tile <= tile").select("a", F.col("members").alias("b"))
+    first = first.join(parts, "signature").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), "last_part")))
+    pairs = first.join(tiles, ["signature", "part"]).where("move != 0 OR first_tile <= tile").select("a", F.col("members").alias("b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,19 +142,20 @@ def near_copy_groups(
     """
     marked = docs.select(F.col(doc_id).alias("id"), simhash(F.col(text), shingle, seed).alias("fingerprint"))
     marked = materialized(marked, "fingerprints")
-    return marked.join(fingerprint_groups(marked, radius), "fingerprint").select(
-        F.col("id").alias(doc_id), "fingerprint", "component_id"
-    )
+    found = lookup_join(marked, fingerprint_groups(marked, radius).drop("root"), ["fingerprint"], count_column="copies")
+    return found.select(F.col("id").alias(doc_id), "fingerprint", "component_id")
 
 
 def fingerprint_groups(marked: DataFrame, radius: int) -> DataFrame:
-    """(``fingerprint``, ``root``, ``component_id``) of each distinct fingerprint in a stored table.
+    """(``fingerprint``, ``copies``, ``root``, ``component_id``) of each distinct fingerprint in a stored table.
 
-    ``marked`` has an ``id`` and a ``fingerprint``. ``root`` is the group's
-    smallest fingerprint, ``component_id`` its smallest id.
+    ``marked`` has an ``id`` and a ``fingerprint``. ``copies`` are its rows with
+    that fingerprint, ``root`` is the group's smallest fingerprint and
+    ``component_id`` its smallest id.
     """
-    distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
+    distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     roots = connected_components(link_fingerprints(distinct.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    components = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(components, "root").select("fingerprint", "root", "component_id")
+    components = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members"))
+    found = lookup_join(rooted, components, ["root"], count_column="members")
+    return found.select("fingerprint", "copies", "root", "component_id")

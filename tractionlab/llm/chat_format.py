@@ -1,9 +1,10 @@
 """Chat records of many layouts as one marked-up text with a loss mask.
 
-A table's nested field paths are hashed; the hash picks the mappings that turn its
-records into canonical turns, an array of (``role``, ``text``). Formatting marks
-each turn, and escapes anything in a text that looks like a mark, so that the
-turns can be read back exactly.
+The nested field paths of a table are hashed, and the hash is looked up for the
+mapping that turns its records into canonical turns, an array of (``role``,
+``text``). Where a table mixes layouts, each record is looked up by the hash of the
+fields that it fills. Formatting marks each turn, and escapes anything in a text
+that looks like a mark, so that the turns can be read back exactly.
 
 Defined results: null roles and texts count as empty, and a record without turns
 gives an empty text. Turns with equal places are ordered by role and text;
@@ -59,25 +60,38 @@ def fingerprint(paths: set[str]) -> str:
 #: Mappings by the fingerprint of the paths that they read.
 MAPPINGS = {fingerprint(set(paths.split())): (set(paths.split()), turns) for paths, turns in LAYOUTS}
 
+#: All paths that some layout reads; others, such as ids, take no part in a fingerprint.
+CHAT_PATHS = set().union(*(paths for paths, _ in MAPPINGS.values()))
+
+
+def is_filled(path: str) -> Column:
+    """Whether a record has a value at a path, or elements in the array that holds it."""
+    name, is_array, _ = path.partition("[]")
+    return F.size(name) > 0 if is_array else F.col(name).isNotNull()
+
 
 def canonical_turns(df: DataFrame) -> Column:
-    """The turns of each record, by the first layout that it fills; other fields are ignored.
+    """The turns of each record, by the mapping that the fingerprint of its fields selects.
 
-    A layout with all its fields filled goes before one with only some.
+    A record whose filled fields are no known layout takes the first layout that
+    it fills whole, else the first that it fills in part; its other fields are
+    ignored.
     """
-    paths, whole, partly, plain = field_paths(df.schema), [], [], []
-    for mark, (read, turns) in MAPPINGS.items():
-        if fingerprint(paths & read) == mark:
-            columns = sorted({(path.split("[]")[0], "[]" in path) for path in read})
-            filled = [F.size(name) > 0 if is_array else F.col(name).isNotNull() for name, is_array in columns]
-            whole.append(F.when(reduce(and_, filled), F.expr(turns)))
-            partly.append(F.when(reduce(or_, filled), F.expr(turns)))
-            plain.append(F.expr(turns))
-    if len(plain) == 1:
-        return plain[0]
-    if plain:
-        return F.coalesce(*whole, *partly, *plain)
-    raise ValueError(f"no known chat layout among the fields {sorted(paths)}")
+    paths = field_paths(df.schema) & CHAT_PATHS
+    if known := MAPPINGS.get(fingerprint(paths)):
+        return F.expr(known[1])
+    usable = {mark: (read, F.expr(turns)) for mark, (read, turns) in MAPPINGS.items() if read <= paths}
+    if not usable:
+        raise ValueError(f"no known chat layout among the fields {sorted(field_paths(df.schema))}")
+    filled = F.array_compact(F.array(*(F.when(is_filled(path), F.lit(path)) for path in sorted(paths))))
+    fits = lambda how: [F.when(reduce(how, map(is_filled, sorted(read))), turns) for read, turns in usable.values()]
+    other = F.coalesce(*fits(and_), *fits(or_), *(turns for _, turns in usable.values()))
+
+    def selected(mark: Column) -> Column:
+        cases = reduce(lambda found, item: found.when(mark == item[0], item[1][1]), usable.items(), F)
+        return cases.otherwise(other)
+
+    return bound(F.sha2(F.array_join(filled, "\n"), 256), selected)
 
 
 def gather_turns(rows: DataFrame, conversation: str, turn: str, role: str, text: str) -> DataFrame:

@@ -10,8 +10,7 @@ Two lanes travel in one bigint, so a fingerprint is an array<bigint>.
 
 Defined results: null and empty texts have no paragraphs and fingerprint zero,
 which is like itself only. Texts count whole, and repeated paragraphs count as
-often as they occur; a document may have eight million. Rows with equal keys
-are one document.
+often as they occur. Rows with equal keys are one document.
 """
 
 from __future__ import annotations
@@ -27,8 +26,8 @@ PARAGRAPH_END = r"(?<=\n)|(?<=[.!?] )"
 #: Hash words per paragraph; each gives eight lanes.
 WORDS = 16
 
-#: The low byte of both lanes of a bigint, one in both, and what is kept of both.
-BYTES, ONES, LANES = 0x000000FF000000FF, 0x0000000100000001, 0x3FFFFFFF3FFFFFFF
+#: One in both lanes of a bigint, what is kept of one lane, and of both.
+ONES, LANE, LANES = 0x0000000100000001, 0x3FFFFFFF, 0x3FFFFFFF3FFFFFFF
 
 
 def paragraphs(text: Column, end: str = PARAGRAPH_END) -> Column:
@@ -44,7 +43,9 @@ def fingerprints(df: DataFrame, keys: list[str], text: str = "text", output: str
     """
     paragraph = unused_names(df, "paragraph")[0]
     words = [F.xxhash64(F.lit(i), paragraph) for i in range(WORDS)]
-    lanes = [F.sum(F.shiftrightunsigned(w, 8 * k).bitwiseAND(BYTES)).bitwiseAND(LANES) for w in words for k in range(4)]
+    # Lanes are summed apart, so none can run into its neighbour, and paired afterwards.
+    total = lambda w, k: F.sum(F.shiftrightunsigned(w, 8 * k).bitwiseAND(0xFF)).bitwiseAND(LANE)
+    lanes = [F.shiftleft(total(w, k + 4), 32).bitwiseOR(total(w, k)) for w in words for k in range(4)]
     count = F.count(paragraph)
     zero = F.array_repeat(F.lit(0).cast("bigint"), 1 + len(lanes))
     return (

@@ -60,18 +60,14 @@ def repeated_words(words: Column, window: int = 5) -> Column:
         reach = F.transform(places, lambda p, i: F.least(F.lit(window), F.coalesce(F.get(places, i + 1) - p, F.lit(window))))
         return F.aggregate(reach, F.lit(0).cast("bigint"), lambda total, n: total + n)
 
-    def places(found: Column, bits: Column) -> Column:
-        # Hash and place in one number, which sorts fast; the place takes only the bits it needs.
-        order = F.sort_array(F.transform(found, lambda h, i: F.call_function("shiftleft", h, bits).bitwiseOR(i)))
-        hashed = lambda x: F.call_function("shiftright", x, bits)
-        near = lambda s, x, k: F.coalesce(hashed(x.bitwiseXOR(F.get(s, k))) == 0, F.lit(False))
-        repeated = bound(order, lambda s: F.filter(s, lambda x, k: near(s, x, k - 1) | near(s, x, k + 1)))
-        return F.sort_array(F.transform(repeated, lambda x: x - F.call_function("shiftleft", hashed(x), bits)))
+    def places(found: Column) -> Column:
+        order = F.sort_array(F.transform(found, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
+        same = lambda s, x, k: F.coalesce(F.get(s, k)["hash"] == x["hash"], F.lit(False))
+        repeated = bound(order, lambda s: F.filter(s, lambda x, k: same(s, x, k - 1) | same(s, x, k + 1)))
+        return F.sort_array(F.transform(repeated, lambda x: x["place"]))
 
     def count(found: Column) -> Column:
-        return F.when(F.size(F.array_distinct(found)) == F.size(found), 0).otherwise(
-            bound(bound(F.length(F.bin(F.size(found))), lambda bits: places(found, bits)), covered)
-        )
+        return F.when(F.size(F.array_distinct(found)) == F.size(found), 0).otherwise(bound(places(found), covered))
 
     return F.when(F.size(words) < window, 0).otherwise(bound(words, lambda w: bound(hashes(w), count)))
 

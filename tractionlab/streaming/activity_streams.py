@@ -20,8 +20,9 @@ same checkpoint neither loses nor double-counts rows.
 
 No stream keeps a state store: lateness of any age needs no watermark and
 no executor holds state that grows with the history. The stored partials
-grow with the active keys of each micro-batch, on shared storage, and the
-readers merge them with one partial-then-final aggregate.
+grow with the active keys of each micro-batch, on shared storage; older ones are
+summed from time to time, and the readers merge those sums and the newest partials
+with one partial-then-final aggregate.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ def run_activity_rollup_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream adding each micro-batch's user-period rollup of ``source`` to ``store``."""
-    write = epoch_writer(store)
+    write = epoch_writer(store, [*spec.by, spec.user, "period"])
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         events = counted_events(batch, spec)
@@ -104,7 +105,7 @@ def run_daily_action_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream adding each micro-batch's actions per day, cleaned action and user to ``store``."""
-    write = epoch_writer(store)
+    write = epoch_writer(store, ["day", "action", "user_id"])
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.where(F.col("user_id").isNotNull() & F.col("acted_at").isNotNull() & F.col("action").isNotNull())

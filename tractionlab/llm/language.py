@@ -29,8 +29,8 @@ from tractionlab.llm.frames import each
 #: Lanes of a vector, and letters told apart; letters further apart in Unicode may share a vector.
 LANES, LETTERS = 2048, 4096
 
-#: Distinct triples that are turned into vectors at a time.
-BLOCK = 2048
+#: Distinct triples that are turned into vectors at a time, few enough for a processor's cache.
+BLOCK = 256
 
 UNKNOWN = "und"
 
@@ -59,9 +59,11 @@ def text_vector(text: str) -> tuple[np.ndarray, float] | None:
     total = np.zeros(LANES, np.float32)
     for start in range(0, len(triples), BLOCK):
         part = triples[start : start + BLOCK]
-        letters = part // LETTERS**2, part // LETTERS % LETTERS, part % LETTERS
-        first, second, third = (v[i] for v, i in zip(letter_vectors(), letters, strict=True))
-        total += counts[start : start + BLOCK].astype(np.float32) @ (first * second * third).astype(np.float32)
+        first, second, third = letter_vectors()
+        bound = first[part // LETTERS**2]
+        bound *= second[part // LETTERS % LETTERS]
+        bound *= third[part % LETTERS]
+        total += counts[start : start + BLOCK].astype(np.float32) @ bound.astype(np.float32)
     length = np.linalg.norm(total)
     return (total / length, float(length) / (len(codes) - 2)) if length else None
 

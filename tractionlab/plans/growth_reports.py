@@ -223,7 +223,8 @@ def activity_growth_28d(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_growth_current_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue growth over the latest version of each booking."""
-    current = latest_versions(t.bookings(spark, folder), "booking_id", "updated_at")
+    read = t.bookings(spark, folder).select("booking_id", "updated_at", "user_id", "booked_at", "amount")
+    current = latest_versions(read, "booking_id", "updated_at")
     return growth_components(current, t.BOOKINGS).select("period", *REPORT_COLUMNS)
 
 

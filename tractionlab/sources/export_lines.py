@@ -18,7 +18,7 @@ or on how files are split across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +32,11 @@ LINES_SCHEMA = T.StructType(
     ]
 )
 
-GOOD_SCHEMA = "file_name string, line_no bigint, user_id bigint, acted_at timestamp_ntz, action string"
+# Parsed lines as stored; declared, so that a load without any line can be read too.
+PARSED_SCHEMA = (
+    "file_name string, line_no bigint, line string, user_id bigint, acted_at timestamp_ntz, action string, "
+    "reason string, outcome string"
+)
 
 # A comma that is outside double quotes: an even number of quotes follows it.
 FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -111,18 +115,21 @@ def load_export(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def write_export_load(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Parse once and write good and quarantined lines in one pass.
+def write_parsed_lines(lines: DataFrame, path: str) -> None:
+    """Parse once and write good and quarantined lines in one pass, partitioned by ``outcome``."""
+    outcome = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine"))
+    parse_export_lines(lines).withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
 
-    The table at ``path`` is partitioned by ``outcome`` (``good`` or
-    ``quarantine``); the two returned tables read their own partition only.
-    """
-    parsed = parse_export_lines(lines).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine"))
-    )
-    parsed.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    spark = lines.sparkSession
-    written = spark.read.parquet(path)
+
+def read_parsed_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(typed good rows, quarantined lines) written under ``path``; each reads its own partition only."""
+    written = spark.read.schema(PARSED_SCHEMA).parquet(path)
     good = written.where(F.col("outcome") == "good").select(*GOOD_COLUMNS)
     bad = written.where(F.col("outcome") == "quarantine").select(*QUARANTINE_COLUMNS)
     return good, bad
+
+
+def write_export_load(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Load export lines into the table at ``path``: (typed good rows, quarantined lines with a reason)."""
+    write_parsed_lines(lines, path)
+    return read_parsed_lines(lines.sparkSession, path)

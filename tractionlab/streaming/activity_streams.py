@@ -14,7 +14,7 @@ same checkpoint neither loses nor double-counts rows.
   actions in the same way; ``streamed_daily_action_counts`` turns it into
   actions and distinct acting users per day and action.
 * ``run_export_ingest_stream`` parses legacy export files as they land, with
-  the same rules and quarantine as the batch load. A file is read whole into
+  the same rules and quarantine as the batch load, once for both. A file is read whole into
   one micro-batch and each micro-batch is written to its own epoch folder, so
   every file is written exactly once, also after a restart.
 
@@ -36,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.text import clean_category
 from ..operators.activity import counted_events, unit_value
 from ..operators.growth import growth_components_from_activity
-from ..sources.export_lines import LINES_SCHEMA, parse_export_lines
+from ..sources.export_lines import LINES_SCHEMA, read_parsed_lines, write_parsed_lines
 from ..spec import EventSpec
 from .upsert_log import epoch_writer, summed_deltas
 
@@ -126,18 +126,6 @@ def streamed_daily_action_counts(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
-def _ingest_sink(out_root: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        parsed = parse_export_lines(batch)
-        folder = f"epoch={epoch_id}"
-        good = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", "user_id", "acted_at", "action")
-        bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-        good.write.mode("overwrite").parquet(os.path.join(out_root, "actions", folder))
-        bad.write.mode("overwrite").parquet(os.path.join(out_root, "quarantine", folder))
-
-    return write
-
-
 def run_export_ingest_stream(
     spark: SparkSession,
     source: str,
@@ -147,12 +135,18 @@ def run_export_ingest_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream parsing export files landing in ``source`` into ``out_root``."""
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        write_parsed_lines(batch, os.path.join(out_root, "lines", f"epoch={epoch_id}"))
+
     lines = _source(spark, source, LINES_SCHEMA, files_per_trigger)
-    return _run(lines, "append", checkpoint, _ingest_sink(out_root), available_now)
+    return _run(lines, "append", checkpoint, sink, available_now)
 
 
 def ingested_actions(spark: SparkSession, out_root: str) -> DataFrame:
     """Typed action rows written by the ingest stream."""
-    return spark.read.schema(
-        "file_name string, line_no bigint, user_id bigint, acted_at timestamp_ntz, action string, epoch bigint"
-    ).parquet(os.path.join(out_root, "actions")).drop("epoch")
+    return read_parsed_lines(spark, os.path.join(out_root, "lines"))[0]
+
+
+def quarantined_lines(spark: SparkSession, out_root: str) -> DataFrame:
+    """Lines that the ingest stream could not read, each with its reason."""
+    return read_parsed_lines(spark, os.path.join(out_root, "lines"))[1]

@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 
 from tractionlab import EventSpec, cohort_table, growth_components
 from tractionlab.operators.growth import REPORT_COLUMNS
+from tractionlab.sources.export_lines import LINES_SCHEMA
 from tractionlab.streaming.activity_streams import (
     ACTIONS_SCHEMA,
+    ingested_actions,
+    quarantined_lines,
     run_activity_rollup_stream,
     run_daily_action_stream,
+    run_export_ingest_stream,
     streamed_daily_action_counts,
     streamed_growth,
 )
@@ -127,3 +131,20 @@ def test_growth_refresh_starting_with_an_empty_batch(spark):
     refresh_growth(spark, root, 4, empty, SPEC)
     want = growth_components(_all(spark), SPEC)
     assert _rows(stored_report(spark, root), ["period", *REPORT_COLUMNS]) == _rows(want, ["period", *REPORT_COLUMNS])
+
+
+def test_export_stream_keeps_good_and_bad_lines_of_each_file(spark):
+    root = tempfile.mkdtemp(prefix="tractionlab-tests-")
+    landing, out, progress = (os.path.join(root, name) for name in ("landing", "out", "progress"))
+
+    def land(*lines):
+        spark.createDataFrame(lines, LINES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        run_export_ingest_stream(spark, landing, out, progress).awaitTermination()
+        return [sorted(map(tuple, read(spark, out).collect())) for read in (ingested_actions, quarantined_lines)]
+
+    header = "user_id,date,action"
+    assert land(("a.csv", 1, header)) == [[], []]
+    first, bad = ("b.csv", 2, 7, dt.datetime(2021, 1, 5, 10), "browse"), ("b.csv", 3, "u8,2021-01-05,share", "bad user_id")
+    assert land(("b.csv", 1, header), ("b.csv", 2, "7,2021-01-05 10:00:00, Browse"), ("b.csv", 3, bad[2])) == [[first], [bad]]
+    second = ("c.csv", 2, 9, dt.datetime(2021, 2, 1), "confirm")
+    assert land(("c.csv", 1, header), ("c.csv", 2, "9,2021-02-01,confirm")) == [[first, second], [bad]]

@@ -5,6 +5,10 @@ added while they gain the most, then dropped from the end while that does
 better on rows held back from growing. Rows that a rule covers are put aside
 and the next rule is learned from the rest. All counting is done by Spark; only
 histograms of a few hundred rows and the rules themselves reach the driver.
+
+Defined results: a condition on a null statistic doesn't hold, so a row without
+statistics is kept. Repeated rows count each time, and all of them are either held
+back or grown on. Of equally good conditions the first statistic's lowest threshold wins.
 """
 
 from __future__ import annotations

@@ -3,6 +3,9 @@
 Shallow trees grown by Spark ML give conjunctions of thresholds. A logistic
 regression with an L1 penalty keeps the few that matter, and the result is one
 Spark column expression, so scoring needs no model file and no Python.
+
+Defined results: a rule on a null statistic doesn't hold, so it adds nothing to a
+score. Repeated rows count each time, and rows with equal statistics have equal scores.
 """
 
 from __future__ import annotations
@@ -50,13 +53,13 @@ def tree_paths(description: str, statistics: list[str]) -> set[str]:
 def fit_rule_ensemble(
     labelled: DataFrame, statistics: list[str], trees: int = 20, depth: int = 3, penalty: float = 0.002, seed: int = 0
 ) -> RuleEnsemble:
-    """Fit on rows with ``label`` 0 or 1; rows without one are left out.
+    """Fit on rows with ``label`` 0 or 1; rows without one, or with a null statistic, are left out.
 
     With labels of one kind only, the score is that label's share of a row
     more of each kind.
     """
     rows = labelled.where("label IN (0, 1)").select(F.col("label").cast("double"), *(F.col(s).cast("double").alias(s) for s in statistics))
-    rows = materialized(rows.coalesce(8), "rule-ensemble")
+    rows = materialized(rows.dropna().coalesce(8), "rule-ensemble")
     ones, zeros = rows.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     if not ones or not zeros:
         return RuleEnsemble(float(ones > 0) - float(zeros > 0), {})

@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, folder of tables) and works on all documents that
 the stage before kept. All stages but the last return the columns of the
 documents; the last returns the pieces of the packed training sequences.
+
+Defined results: null and empty texts have no language and go in the first stage. Of
+equal texts one stays, the one with the smallest id, or the first read where ids repeat.
+Without documents every stage returns no rows. Columns keep their values, whatever their names.
 """
 
 from __future__ import annotations

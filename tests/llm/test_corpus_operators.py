@@ -6,15 +6,17 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tractionlab.llm import byte_bpe, chat_format, decision_list, fingerprints, language, language_model, packing, rule_ensemble
-from tractionlab.llm import sharding, simhash, text_statistics, word_frequencies
+from tractionlab.llm import byte_bpe, chat_format, corpus_reports, decision_list, fingerprints, language, language_model, packing
+from tractionlab.llm import rule_ensemble, sharding, simhash, text_statistics, word_frequencies
 from tractionlab.llm.frames import tokenizer_file
+from tractionlab.sources import tables
 
 # Odd texts: null, empty, blank, repeated, unbroken, with many scripts and with runs of white space.
 ODD = [None, "", " \n\t", "one", "one", "a b\n\na b\n", "x" * 3000, "naïve Ünïcode 中文 \U0001f600!", "a  b   c d\x1ce <|endoftext|>  ", "it's 5pm, isn't it? 12ab34 " * 40]
@@ -185,6 +187,23 @@ def test_word_scores_equal_brute_force(spark, odd):
     assert Counter((r.n_tokens, r.n_known, round(r.base_score, 6)) for r in found) == expected and found[0].train_tokens == n
 
 
+def test_tokens_split_at_ascii_white_space_only():
+    # Made up: every character below U+0300 between letters, at either end and alone.
+    texts = [*ODD, *(t for c in map(chr, range(0x300)) for t in (f"A{c}{c}b", f"{c}A b{c}", c))] * 3
+    found = [t for lists in word_frequencies.tokens(pa.array(texts)) for t in lists.to_pylist()]
+    assert len(texts) > word_frequencies.SPLIT_TEXTS and found == [[*(t or "").encode().lower().split(), b""] for t in texts]
+
+
+def test_text_probabilities_store_no_texts(spark, odd, tmp_path, monkeypatch):
+    odd.write.parquet(f"{tmp_path}/tables/documents.parquet")
+    monkeypatch.setattr(tables, "shared_root", lambda _: f"{tmp_path}/stored")
+    found = corpus_reports.text_probabilities(spark, f"{tmp_path}/tables").collect()
+    assert Counter((r.doc_id, r.n_tokens) for r in found) == Counter((r.doc_id, len((r.text or "").encode().split()) + 1) for r in odd.collect())
+    assert all(r.score < 0 and r.base_score < 0 for r in found)
+    stored = [str(p) for p in (tmp_path / "stored").glob("*/*")]
+    assert stored and not any("text" in spark.read.parquet(p).columns for p in stored)
+
+
 def test_scores_replace_columns_of_their_name_and_keep_others(spark):
     rows = spark.createDataFrame([(1, "a b", 7, 8, "w", "r"), (2, None, 7, 8, "w", "r")], "place int, text string, n_tokens int, score int, word string, row string")
     by_words = word_frequencies.score_by_frequency(rows, word_frequencies.count_tokens(rows))

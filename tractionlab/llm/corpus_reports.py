@@ -103,11 +103,15 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability under an n-gram model and under word frequencies of four fifths of them."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", (fold(5) == 1).alias("held_out"))
-    docs = materialized(docs.withColumn("place", F.monotonically_increasing_id()), "numbered-documents")
     training = docs.where("NOT held_out")
-    found = word_frequencies.score_by_frequency(docs, word_frequencies.count_tokens(training))
-    scores = language_model.score_by_ngrams(docs.select("place", "text"), *language_model.learn_ngrams(training))
-    found = found.join(scores, "place")
+    counts = word_frequencies.count_tokens(training)
+    model, weights = language_model.learn_ngrams(training)
+    # One pass scores by both, so texts need neither be stored nor joined.
+    by_words, by_ngrams = word_frequencies.frequent_gains(F.col("text"), counts), language_model.held_scores(F.col("text"), model)
+    row = F.monotonically_increasing_id().alias("row")
+    held = materialized(docs.select("doc_id", "held_out", row, by_words.alias("words"), by_ngrams.alias("score")), "text-scores")
+    found = word_frequencies.frequency_scores(held.drop("score"), counts, "row", "words")
+    found = found.join(language_model.whole_scores(held.select("row", "score"), weights, "row", "score"), "row")
     return found.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

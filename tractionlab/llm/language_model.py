@@ -245,10 +245,14 @@ def symbol_shares(model: NgramModel) -> np.ndarray:
 
 
 def automaton(model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
-    """The log10 probability of each symbol in each state, and the state that follows."""
+    """The log10 probability of each symbol in each state, and the state that follows.
+
+    Both lie side by side in memory, as they are read together.
+    """
     sizes = [1, *(len(names) for names, *_ in model.contexts[1:])]
     ends = np.cumsum(sizes)
-    weights, follow = np.zeros((ends[-1], SYMBOLS), np.float32), np.zeros((ends[-1], SYMBOLS), np.int32)
+    arcs = np.zeros((ends[-1], SYMBOLS), [("weight", np.float32), ("follow", np.int32)])
+    weights, follow = arcs["weight"], arcs["follow"]
     weights[0] = symbol_shares(model)
     shorter, start = np.zeros(1, np.int64), 0
     for k, (names, rows, symbol, n) in enumerate(model.contexts[1:]):
@@ -274,13 +278,13 @@ def traverse(codes: np.ndarray, weights: np.ndarray, follow: np.ndarray) -> np.n
     rows = -(-count // STRETCH)
     codes = np.append(codes, np.zeros(rows * STRETCH - count, np.uint8))
     stretches = np.lib.stride_tricks.sliding_window_view(codes, STRETCH + MEMORY)[::STRETCH].T
-    state, scores = np.zeros(rows, np.int32), np.empty((STRETCH, rows), np.float32)
-    weights, follow = weights.ravel(), follow.ravel()
+    state, scores = np.zeros(rows, np.int64), np.empty((STRETCH, rows), np.float32)
+    weights, follow = weights.reshape(-1), follow.reshape(-1)
     for k, column in enumerate(stretches):
         arc = state * SYMBOLS + column
         if k >= MEMORY:
             scores[k - MEMORY] = weights[arc]
-        state = follow[arc]
+        state = follow[arc].astype(np.int64)
     return scores.T.ravel()[:count]
 
 
@@ -292,7 +296,7 @@ def held_scores(text: Column, model: NgramModel) -> Column:
     """The log10 probability of a text's n-grams that workers hold, and its other n-grams, as struct (``score``, ``open``)."""
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def score(texts: pa.Array) -> pa.Array:
         model, key = shared.value, id(shared.value)
         if key not in _built:
             _built.clear()
@@ -300,25 +304,26 @@ def held_scores(text: Column, model: NgramModel) -> Column:
             weights[: len(weights) - len(model.contexts[MEMORY][0])] = np.nan  # shorter contexts: the whole one is no state
             _built[key] = weights, follow
         table = symbol_table(model.alphabet)
-        for texts in batches:
-            scores, rest, sizes = [np.zeros(0)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
-            for block in blocks(texts):
-                codes, starts = symbols(block, table)
-                found = np.append(np.zeros(MEMORY), traverse(codes, *_built[key]))
-                found[(starts[:, None] + np.arange(MEMORY)).ravel()] = 0  # the gaps before each text
-                places = np.flatnonzero(np.isnan(found))
-                grams = np.zeros(len(places), np.int64)
-                for k in range(MEMORY, -1, -1):
-                    grams = grams << 6 | codes[places - k]
-                at = np.searchsorted(model.grams, grams)
-                held = np.append(model.grams, -1)[at] == grams
-                found[places] = np.where(held, np.append(model.scores, 0)[at], 0)
-                scores.append(np.add.reduceat(found, starts))
-                rest.append(grams[~held])
-                sizes.append(np.diff(np.searchsorted(places[~held], np.append(starts, len(codes)))))
-            ends = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
-            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rest)))
-            yield pa.StructArray.from_arrays([pa.array(np.concatenate(scores)), lists], ["score", "open"])
+        scores, rest, sizes = [np.zeros(0)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+        for block in blocks(texts):
+            codes, starts = symbols(block, table)
+            found = np.append(np.zeros(MEMORY), traverse(codes, *_built[key]))
+            found[(starts[:, None] + np.arange(MEMORY)).ravel()] = 0  # the gaps before each text
+            places = np.flatnonzero(np.isnan(found))
+            grams = np.zeros(len(places), np.int64)
+            for k in range(MEMORY, -1, -1):
+                grams = grams << 6 | codes[places - k]
+            distinct, which = np.unique(grams, return_inverse=True)  # in order, which makes the search much faster
+            at = np.searchsorted(model.grams, distinct)
+            held = np.append(model.grams, -1)[at] == distinct
+            found[places] = np.where(held, np.append(model.scores, 0)[at], 0)[which]
+            others = ~held[which]
+            scores.append(np.add.reduceat(found, starts))
+            rest.append(grams[others])
+            sizes.append(np.diff(np.searchsorted(places[others], np.append(starts, len(codes)))))
+        ends = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
+        lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rest)))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(scores)), lists], ["score", "open"])
 
     return F.arrow_udf(score, "score double, open array<bigint>")(text)
 
@@ -347,12 +352,21 @@ def looked_up(grams: DataFrame, weights: DataFrame) -> DataFrame:
     return found.where("weight IS NOT NULL").union(ends.select("gram", F.aggregate("contexts", F.col("seen.weight"), lower)))
 
 
+def whole_scores(held: DataFrame, weights: DataFrame, row: str, found: str) -> DataFrame:
+    """``held`` with the log10 probability of each whole text in place of column ``found``.
+
+    ``held`` is a stored table with the ``held_scores`` in ``found``, and column ``row`` that no two rows share.
+    """
+    (added,) = unused_names(held, "added")
+    rest = held.select(row, F.explode(F.col(found)["open"]).alias("gram"))
+    rest = rest.join(looked_up(rest, weights), "gram").groupBy(row).agg(F.sum("weight").alias(added))
+    known = held.withColumn(found, F.col(found)["score"])
+    return known.join(rest, row, "left").withColumn(found, F.col(found) + F.coalesce(added, F.lit(0.0))).drop(added)
+
+
 def score_by_ngrams(df: DataFrame, model: NgramModel, weights: DataFrame, text: str = "text") -> DataFrame:
     """``df`` without its text, with ``score``, the log10 probability of each whole text, in place of any column of that name."""
-    row, found, added = unused_names(df, "row", "found", "added")
+    row, found = unused_names(df, "row", "found")
     keys = [c for c in df.columns if c.lower() not in (text.lower(), "score")]
     held = materialized(df.select(*keys, F.monotonically_increasing_id().alias(row), held_scores(F.col(text), model).alias(found)), "held-scores")
-    rest = held.select(row, F.explode(F.col(found)["open"]).alias("gram"))
-    rest = rest.join(looked_up(rest, weights), "gram").groupBy(row).agg(F.sum("weight").alias(added))
-    score = F.col(found)["score"] + F.coalesce(added, F.lit(0.0))
-    return held.join(rest, row, "left").select(*keys, score.alias("score"))
+    return whole_scores(held, weights, row, found).select(*keys, F.col(found).alias("score"))

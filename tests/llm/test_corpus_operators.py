@@ -176,6 +176,26 @@ def test_rare_ngrams_count_however_little_workers_hold(spark):
     assert len(found[0]) == len(rows) and np.allclose(found[0], found[1], atol=1e-3) and np.allclose(found[0], found[2], atol=1e-3)
 
 
+def test_ngram_scores_do_not_depend_on_parts_and_copies(spark, monkeypatch):
+    texts = spark.createDataFrame(list(made_up_texts(60)), "key bigint, text string, lang string")
+    scored = spark.createDataFrame([*enumerate(["kalo mitu kami", "qqxz kalo", None]), *((i + 10, t) for i, t, _ in made_up_texts(20, seed=5))], "place bigint, text string")
+    found = []
+    for chars, brought in ((10**9, 10**9), (500, 20)):
+        monkeypatch.setattr(language_model, "PART_CHARS", chars)
+        monkeypatch.setattr(language_model, "BROUGHT", brought)
+        model, counts = language_model.learn_ngrams(texts, states=1, held=0)
+        found.append([r.score for r in language_model.score_by_ngrams(scored, model, counts).orderBy("place").collect()])
+        assert (counts.count() == 1) == (chars == 10**9)
+    assert np.allclose(found[0], found[1])
+
+
+def test_ngrams_are_stored_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "shared_root", lambda _: f"{tmp_path}")
+    letters = random.Random(3).choices(string.ascii_lowercase, k=200_000)  # nearly every n-gram is another
+    language_model.learn_ngrams(spark.createDataFrame([("".join(letters),)], "text string"), states=1, held=0)
+    assert sum(p.stat().st_size for p in tmp_path.rglob("*.parquet")) < 8 * len(letters)
+
+
 def test_word_scores_equal_brute_force(spark, odd):
     counts = word_frequencies.count_tokens(odd.where("doc_id > 1"))
     found = word_frequencies.score_by_frequency(odd, counts, frequent=3).collect()

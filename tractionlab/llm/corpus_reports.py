@@ -105,13 +105,13 @@ def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", (fold(5) == 1).alias("held_out"))
     training = docs.where("NOT held_out")
     counts = word_frequencies.count_tokens(training)
-    model, weights = language_model.learn_ngrams(training)
+    model, ngrams = language_model.learn_ngrams(training)
     # One pass scores by both, so texts need neither be stored nor joined.
     by_words, by_ngrams = word_frequencies.frequent_gains(F.col("text"), counts), language_model.held_scores(F.col("text"), model)
     row = F.monotonically_increasing_id().alias("row")
     held = materialized(docs.select("doc_id", "held_out", row, by_words.alias("words"), by_ngrams.alias("score")), "text-scores")
     found = word_frequencies.frequency_scores(held.drop("score"), counts, "row", "words")
-    found = found.join(language_model.whole_scores(held.select("row", "score"), weights, "row", "score"), "row")
+    found = found.join(language_model.whole_scores(held.select("row", "score"), model, ngrams, "row", "score"), "row")
     return found.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

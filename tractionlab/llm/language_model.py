@@ -9,8 +9,13 @@ once from left to right, one table look-up a symbol.
 Counts cover every training text and are gathered by Spark, and every n-gram
 seen counts in the model. Only the most frequent contexts are states of the
 automaton that each worker holds. N-grams in other contexts are looked up among
-the most frequent of those, and the rest are joined to a stored table of all
-weights, which grows with the corpus. Where a weight is found never changes it.
+the most frequent of those, and the rest are brought to the stored counts, which
+grow with the corpus. Where a probability is found never changes it.
+
+Counts are dealt into parts by the three symbols before an n-gram's last. So a
+part has all n-grams that share a context of three symbols or more, and only the
+few probabilities after two symbols come from elsewhere. N-grams are moved once to
+be counted; all that is derived from their counts is worked out part by part.
 
 Defined results: a null text counts as empty and is scored for its end alone.
 Texts are read whole. Characters outside the alphabet are spelled out in hex
@@ -19,17 +24,18 @@ digits, so every text has a probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractionlab.llm.frames import blocks, unused_names
 from tractionlab.llm.text_statistics import SPACES
-from tractionlab.sources.tables import fresh_folder, materialized, stored, write_table
+from tractionlab.sources.tables import materialized
 
 #: Symbols: the gap, 16 hex digits and the alphabet. Symbols a state remembers.
 SYMBOLS, MEMORY = 64, 6
@@ -40,6 +46,12 @@ STATES = 2**19
 #: N-grams in other contexts that workers hold, at most.
 HELD = 2**21
 
+#: Symbols before an n-gram's last that decide its part, and characters of training text for each part.
+SHARED, PART_CHARS = 3, 2_000_000
+
+#: N-grams of texts that are brought to a part at once, about.
+BROUGHT = 4_000_000
+
 #: Symbols that one row of the traversal reads.
 STRETCH = 512
 
@@ -94,32 +106,120 @@ def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     grams = np.concatenate([g for g, _ in parts])
     order = np.argsort(grams, kind="stable")
     grams = grams[order]
-    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
     return grams[first], np.add.reduceat(np.concatenate([n for _, n in parts])[order], first)
 
 
-def count_ngrams(texts: DataFrame, alphabet: str) -> DataFrame:
-    """(``gram``, ``n``): all runs of ``MEMORY`` + 1 symbols, six bits a symbol, with their counts."""
+def gathered(lists: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Any number of lists ``merged``, each time that they have doubled."""
+    found, size = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+    for part in lists:
+        found.append(part)
+        if sum(len(g) for g, _ in found) > 2 * size + 2_000_000:
+            found = [merged(found)]
+            size = len(found[0][0])
+    return merged(found)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers compressed, with the lowest bytes of all first, as most of the others are zero."""
+    return pa.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: pa.Scalar, size: int) -> np.ndarray:
+    """The ``size`` numbers that ``packed`` was given."""
+    found = np.frombuffer(pa.decompress(data.as_buffer(), 8 * size, "zstd"), np.uint8)
+    return found.reshape(8, -1).T.copy().view("<i8").ravel()
+
+
+def in_parts(grams: np.ndarray, n: np.ndarray, parts: int) -> pa.RecordBatch:
+    """N-grams in order and their counts as one row for each part."""
+    part = (grams >> 6 & 64**SHARED - 1) % parts
+    order = np.argsort(part, kind="stable")
+    names, first = np.unique(part[order], return_index=True)
+    groups = np.split(order, first[1:]) if len(names) else []
+    columns = {
+        "part": pa.array(names, pa.int64()),
+        "size": pa.array([len(g) for g in groups], pa.int64()),
+        "grams": pa.array([packed(np.diff(grams[g], prepend=0)) for g in groups], pa.binary()),
+        "n": pa.array([packed(n[g]) for g in groups], pa.binary()),
+        "places": pa.array([n[g].sum() for g in groups], pa.int64()),
+    }
+    return pa.RecordBatch.from_pydict(columns)
+
+
+def from_parts(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams, in order, and counts of each row that ``in_parts`` made."""
+    for size, grams, n in zip(rows["size"].to_pylist(), rows["grams"], rows["n"], strict=True):
+        yield unpacked(grams, size).cumsum(), unpacked(n, size)
+
+
+def ngrams(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All runs of ``MEMORY`` + 1 symbols in texts, six bits a symbol, in order, with their counts."""
+    codes, starts = symbols(texts, table)
+    grams = np.zeros(len(codes) - MEMORY, np.int64)
+    for k in range(MEMORY + 1):
+        grams = grams << 6 | codes[k : k + len(grams)]
+    inside = np.ones(len(grams), bool)  # not those that end in the gaps before a text
+    inside[(starts[1:, None] - MEMORY + np.arange(MEMORY)).ravel()] = False
+    return np.unique(grams[inside], return_counts=True)
+
+
+def count_ngrams(texts: DataFrame, alphabet: str, parts: int) -> DataFrame:
+    """The ``ngrams`` of all texts and their counts: a row for each part, with its ``places`` in all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = symbol_table(alphabet)
         for batch in batches:
-            parts, size = [], 0
-            for block in blocks(batch[0]):
-                codes, starts = symbols(block, table)
-                grams = np.zeros(len(codes) - MEMORY, np.int64)
-                for k in range(MEMORY + 1):
-                    grams = grams << 6 | codes[k : k + len(grams)]
-                inside = np.ones(len(grams), bool)  # not those that end in the gaps before a text
-                inside[(starts[1:, None] - MEMORY + np.arange(MEMORY)).ravel()] = False
-                parts.append(np.unique(grams[inside], return_counts=True))
-                if sum(len(g) for g, _ in parts) > 2 * size + 2_000_000:
-                    parts = [merged(parts)]
-                    size = len(parts[0][0])
-            if parts:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in merged(parts)], ["gram", "n"])
-
-    return texts.mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+            yield in_parts(*gathered(ngrams(block, table) for block in blocks(batch[0])), parts)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield in_parts(*gathered(row for batch in batches for row in from_parts(batch)), parts)
+
+    schema = "part bigint, size bigint, grams binary, n binary, places bigint"
+    return texts.mapInArrow(count, schema).groupBy("part").applyInArrow(merge, schema)
+
+
+def by_length(grams: np.ndarray, counts: np.ndarray, longest: int, shortest: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """N-grams after ``longest`` to ``shortest`` symbols, each in order, with two counts.
+
+    The first counts an n-gram's places, the second how many symbols were seen before
+    it, which says more of how well it fits a new context. The longest have places only.
+    """
+    found = {longest: (grams, counts)}
+    for length in range(longest - 1, shortest - 1, -1):
+        counts = np.column_stack([counts[:, 0], np.ones(len(grams), np.int64)])
+        grams, counts = found[length] = merged([(grams & 64 ** (length + 1) - 1, counts)])
+    return found
+
+
+def in_state(grams: np.ndarray, counts: np.ndarray, least: float) -> np.ndarray:
+    """Whether the context of each n-gram was seen ``least`` times."""
+    _, context = np.unique(grams >> 6, return_inverse=True)
+    return np.bincount(context, counts[:, 0])[context] >= least
+
+
+def shares(grams: np.ndarray, seen: dict[int, tuple[np.ndarray, np.ndarray]], lowered: list[np.ndarray], short: np.ndarray) -> np.ndarray:
+    """The probability of the last symbol of each n-gram after the others.
+
+    ``seen`` has the counts by length, and ``short`` the probabilities after fewer symbols
+    than those. Each context's counts are lowered in favour of the shorter one. Like the
+    automaton's, probabilities are of single precision.
+    """
+    share = short[grams & len(short) - 1]
+    for length in sorted(seen):
+        known, counts = seen[length]
+        kinds = counts[:, 1]
+        less = lowered[length][np.minimum(kinds, 3)]
+        contexts, which = np.unique(known >> 6, return_inverse=True)
+        total = np.bincount(which, kinds)
+        rest = np.append(np.bincount(which, less) / total, 1).astype(np.float32)
+        own = np.append((kinds - less) / total[which], 0).astype(np.float32)
+        ends = grams & 64 ** (length + 1) - 1
+        at, place = np.searchsorted(contexts, ends >> 6), np.searchsorted(known, ends)
+        share = share * np.where(np.append(contexts, -1)[at] == ends >> 6, rest[at], rest[-1])
+        share = (share + np.where(np.append(known, -1)[place] == ends, own[place], own[-1])).astype(np.float32)
+    return share
 
 
 @dataclass(frozen=True)
@@ -128,7 +228,8 @@ class NgramModel:
 
     ``contexts`` are the frequent ones by length, with the symbols that followed
     them and how often; ``lowered`` are the discounts by length. ``grams`` are
-    frequent n-grams in other contexts, in order, with their ``scores``.
+    frequent n-grams in other contexts, in order, with their ``scores``. ``short``
+    has the probability of each symbol after each two. Counts are in ``parts`` parts.
     """
 
     alphabet: str
@@ -136,52 +237,19 @@ class NgramModel:
     lowered: list[np.ndarray]
     grams: np.ndarray
     scores: np.ndarray
+    short: np.ndarray
+    parts: int
 
-
-def weight_key(gram: Column, length: int, is_context: bool) -> Column:
-    """The key in the table of weights of an n-gram after ``length`` symbols, or of a context of that length."""
-    return gram.bitwiseOR(F.lit((2 * length + is_context) << 6 * (MEMORY + 1)))
-
-
-def all_weights(spark: SparkSession, counts: list[str], model: NgramModel, least: float) -> tuple[DataFrame, DataFrame]:
-    """The stored weights (``key``, ``weight``) of all n-grams and contexts, and the longest n-grams.
-
-    An n-gram's weight is the log10 probability of its last symbol after the
-    others; a context's is what the shorter one's probabilities are lowered by
-    for symbols that never followed it. N-grams whose context was seen ``least``
-    times are marked ``in_state``. ``counts`` are the folders of the counts by length,
-    which are emptied as soon as their weights are stored.
-    """
-    found = spark.createDataFrame([(i, float(p)) for i, p in enumerate(symbol_shares(model))], "gram bigint, share double")
-    parts = [found.select(weight_key(F.col("gram"), 0, False).alias("key"), F.log10("share").alias("weight"))]
-    for length in range(1, MEMORY + 1):
-        less = F.get(F.array(*(F.lit(float(x)) for x in model.lowered[length])), F.least("kinds", F.lit(3)).cast("int"))
-        context = F.shiftright("gram", 6)
-        same = Window.partitionBy(context)
-        total, rest = F.sum("kinds").over(same), F.sum(less).over(same)
-        grams = spark.read.parquet(counts[length]).select(
-            "gram",
-            "kinds",
-            ((F.col("kinds") - less) / total).cast("float").alias("own"),
-            (rest / total).cast("float").alias("rest"),
-            (F.min("gram").over(same) == F.col("gram")).alias("first"),
-            (total >= least).alias("in_state"),
-        )
-        shorter = found.select(F.col("gram").alias("shorter"), F.col("share").alias("backoff"))
-        grams = grams.join(shorter, F.col("gram").bitwiseAND(64**length - 1) == F.col("shorter"))
-        share = (F.col("own") + F.col("rest") * F.col("backoff")).cast("float").alias("share")
-        found = materialized(grams.select("gram", "kinds", "in_state", share, F.when(F.col("first"), F.col("rest")).alias("rest")), "ngram-shares")
-        write_table(spark.range(0), counts[length])
-        parts.append(found.select(weight_key(F.col("gram"), length, False), F.log10("share")))
-        parts.append(found.where("rest IS NOT NULL").select(weight_key(context, length, True), F.log10("rest")))
-    weights = parts[0]
-    for part in parts[1:]:
-        weights = weights.union(part)
-    return weights, found
+    @cached_property
+    def states(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ``automaton``, without weights where the whole context is no state. A worker builds it once and drops it with the model."""
+        weights, follow = automaton(self)
+        weights[: len(weights) - len(self.contexts[MEMORY][0])] = np.nan
+        return weights, follow
 
 
 def learn_ngrams(texts: DataFrame, states: int = STATES, held: int = HELD) -> tuple[NgramModel, DataFrame]:
-    """Learn from column ``text``: what workers hold, and the table of all weights.
+    """Learn from column ``text``: what workers hold, and the stored counts of all n-grams.
 
     ``states`` and ``held`` bound what workers hold, and change no score.
 
@@ -189,41 +257,77 @@ def learn_ngrams(texts: DataFrame, states: int = STATES, held: int = HELD) -> tu
     which characters take one symbol.
     """
     texts = texts.select(F.coalesce("text", F.lit("")).alias("text"))
-    characters = count_characters(texts).where(~F.col("point").isin([ord(c) for c in SPACES]))
-    frequent = characters.orderBy(F.desc("n"), "point").limit(SYMBOLS - 17).collect()
-    alphabet = "".join(sorted(chr(r.point) for r in frequent))
-
-    # "n" counts an n-gram's places; "kinds" how many symbols were seen before it, which
-    # says more of how well it fits a new context. The longest n-grams have places only.
-    spark = texts.sparkSession
-    folder = fresh_folder(spark, "ngrams")
-    grams = stored(spark, count_ngrams(texts, alphabet).withColumn("kinds", F.col("n")), folder)
-    least, contexts, lowered, counts = (grams.agg(F.sum("n")).first()[0] or 0) / states, [], [], []
-    for length in range(MEMORY, -1, -1):
-        counts.append(folder)
-        lowered.append(discounts(dict(grams.where("kinds <= 4").groupBy("kinds").count().collect())))
-        context = F.shiftright("gram", 6).alias("context")
-        states = grams.groupBy(context).agg(F.sum("n").alias("total")).where(F.col("total") >= least).select("context")
-        followed = grams.select(context, F.col("gram").bitwiseAND(63).alias("symbol"), "kinds").join(F.broadcast(states), "context")
-        found = followed.toArrow().sort_by([("context", "ascending"), ("symbol", "ascending")])
-        names, rows = np.unique(found["context"].to_numpy(), return_inverse=True)
-        contexts.append((names, rows.astype(np.int32), found["symbol"].to_numpy().astype(np.uint8), found["kinds"].to_numpy()))
-        shorter = F.col("gram").bitwiseAND(64**length - 1).alias("gram")
-        if length:
-            folder = fresh_folder(spark, "ngrams")
-            grams = stored(spark, grams.groupBy(shorter).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")), folder)
-    model = NgramModel(alphabet, contexts[::-1], lowered[::-1], np.zeros(0, np.int64), np.zeros(0, np.float32))
-    weights, longest = all_weights(spark, counts[::-1], model, least)
-    others, room, fewest = longest.where("NOT in_state"), held, None
-    for n, grams_with_n in others.groupBy("kinds").count().orderBy(F.desc("kinds")).collect():
-        room -= grams_with_n
+    characters = count_characters(texts).toArrow().sort_by([("n", "descending"), ("point", "ascending")])
+    points = [p for p in characters["point"].to_pylist() if chr(p) not in SPACES]
+    alphabet = "".join(sorted(map(chr, points[: SYMBOLS - 17])))
+    parts = 1 + sum(characters["n"].to_pylist()) // PART_CHARS
+    counts = materialized(count_ngrams(texts, alphabet, parts), "ngram-counts")
+    least = (counts.agg(F.sum("places")).first()[0] or 0) / states
+
+    def lengths(batch: pa.RecordBatch) -> Iterator[dict[int, tuple[np.ndarray, np.ndarray]]]:
+        for grams, n in from_parts(batch):
+            yield by_length(grams, np.column_stack([n, n]), MEMORY, SHARED - 1)
+
+    def count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for seen in lengths(batch):
+                for length in range(SHARED, MEMORY + 1):
+                    grams, counts = seen[length]
+                    inside = in_state(grams, counts, least)
+                    for state in (False, True):
+                        kinds, n = np.unique(counts[inside == state, 1], return_counts=True)
+                        yield pa.RecordBatch.from_pydict({"length": np.full(len(n), length), "in_state": np.full(len(n), state), "kinds": kinds, "n": n})
+
+    def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for seen in lengths(batch):
+                for length, (grams, counts) in seen.items():
+                    kept = in_state(grams, counts, least) | (length < SHARED)
+                    yield pa.RecordBatch.from_pydict({"length": np.full(kept.sum(), length, np.int8), "gram": grams[kept], "n": counts[kept, 0], "kinds": counts[kept, 1]})
+
+    # How many n-grams have each count; of the short ones, few as they are, all are fetched.
+    times = counts.mapInArrow(count_kinds, "length bigint, in_state boolean, kinds bigint, n bigint").where("kinds <= 4 OR NOT in_state")
+    times = times.groupBy("length", "in_state", "kinds").agg(F.sum("n").alias("n")).collect()
+    frequent = materialized(counts.mapInArrow(followed, "length tinyint, gram bigint, n bigint, kinds bigint"), "frequent-ngrams")
+
+    def fetched(length: int) -> tuple[np.ndarray, np.ndarray]:
+        found = frequent.where(F.col("length") == length).select("gram", "n", "kinds").toArrow()
+        return merged([(found["gram"].to_numpy(), np.column_stack([found["n"], found["kinds"]]))])
+
+    few, lowered, contexts = by_length(*fetched(SHARED - 1), SHARED - 1, 0), [], []
+    for length in range(MEMORY + 1):
+        if length < SHARED:
+            grams, counted = few[length]
+            lowered.append(discounts(dict(enumerate(np.bincount(np.minimum(counted[:, 1], 5), minlength=5)))))
+            kept = in_state(grams, counted, least)
+            grams, counted = grams[kept], counted[kept]
+        else:
+            grams, counted = fetched(length)
+            lowered.append(discounts({k: sum(r.n for r in times if (r.length, r.kinds) == (length, k)) for k in range(1, 5)}))
+        names, rows = np.unique(grams >> 6, return_inverse=True)
+        contexts.append((names, rows.astype(np.int32), (grams & 63).astype(np.uint8), counted[:, 1].copy()))
+    model = NgramModel(alphabet, contexts, lowered, np.zeros(0, np.int64), np.zeros(0, np.float32), np.zeros(0), parts)
+    short = shares(np.arange(64**SHARED), {k: few[k] for k in range(1, SHARED)}, lowered, symbol_shares(model))
+
+    room, fewest = held, None
+    for r in sorted((r for r in times if r.length == MEMORY and not r.in_state), key=lambda r: -r.kinds):
+        room -= r.n
         if room < 0:
             break
-        fewest = n
+        fewest = r.kinds
     if fewest is None:
-        return model, weights
-    table = others.where(F.col("kinds") >= fewest).select("gram", F.log10("share").cast("float").alias("score")).toArrow().sort_by("gram")
-    return replace(model, grams=table["gram"].to_numpy(), scores=table["score"].to_numpy()), weights
+        return replace(model, short=short), counts
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for seen in lengths(batch):
+                grams, counts = seen[MEMORY]
+                grams = grams[(counts[:, 0] >= fewest) & ~in_state(grams, counts, least)]
+                found = shares(grams, {k: seen[k] for k in range(SHARED, MEMORY + 1)}, lowered, short)
+                yield pa.RecordBatch.from_pydict({"gram": grams, "score": np.log10(found, dtype=float).astype(np.float32)})
+
+    table = counts.mapInArrow(score, "gram bigint, score float").toArrow().sort_by("gram")
+    return replace(model, grams=table["gram"].to_numpy(), scores=table["score"].to_numpy(), short=short), counts
 
 
 def discounts(times: dict[int, int]) -> np.ndarray:
@@ -261,7 +365,8 @@ def automaton(model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
         fail = start + np.searchsorted(shorter, names & (64**k - 1))
         less, sums = model.lowered[k + 1][np.minimum(n, 3)], np.bincount(rows, n, len(names))
         rest = np.bincount(rows, less, len(names)) / sums
-        weights[end : ends[k + 1]] = weights[fail] * rest[:, None].astype(np.float32)
+        weights[end : ends[k + 1]] = weights[fail]
+        weights[end : ends[k + 1]] *= rest[:, None].astype(np.float32)
         weights[end + rows, symbol] += (n - less) / sums[rows]
         follow[end : ends[k + 1]] = follow[fail]
         shorter, start = names, end
@@ -288,26 +393,17 @@ def traverse(codes: np.ndarray, weights: np.ndarray, follow: np.ndarray) -> np.n
     return scores.T.ravel()[:count]
 
 
-#: The automaton of the last model used by this Python worker.
-_built: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-
 def held_scores(text: Column, model: NgramModel) -> Column:
     """The log10 probability of a text's n-grams that workers hold, and its other n-grams, as struct (``score``, ``open``)."""
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
-        model, key = shared.value, id(shared.value)
-        if key not in _built:
-            _built.clear()
-            weights, follow = automaton(model)
-            weights[: len(weights) - len(model.contexts[MEMORY][0])] = np.nan  # shorter contexts: the whole one is no state
-            _built[key] = weights, follow
+        model = shared.value
         table = symbol_table(model.alphabet)
         scores, rest, sizes = [np.zeros(0)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
         for block in blocks(texts):
             codes, starts = symbols(block, table)
-            found = np.append(np.zeros(MEMORY), traverse(codes, *_built[key]))
+            found = np.append(np.zeros(MEMORY), traverse(codes, *model.states))
             found[(starts[:, None] + np.arange(MEMORY)).ravel()] = 0  # the gaps before each text
             places = np.flatnonzero(np.isnan(found))
             grams = np.zeros(len(places), np.int64)
@@ -328,45 +424,39 @@ def held_scores(text: Column, model: NgramModel) -> Column:
     return F.arrow_udf(score, "score double, open array<bigint>")(text)
 
 
-def looked_up(grams: DataFrame, weights: DataFrame) -> DataFrame:
-    """(``gram``, ``weight``): the log10 probability of each distinct n-gram, from the table of all weights.
-
-    It is that of the longest end of the n-gram that was seen, lowered for each longer context that was seen.
-    """
-    gram, entries = F.col("gram"), []
-    for length in range(MEMORY + 1):
-        if length < MEMORY:
-            entries.append((length, False, weight_key(gram.bitwiseAND(64 ** (length + 1) - 1), length, False)))
-        if length:
-            entries.append((length, True, weight_key(F.shiftright(gram, 6).bitwiseAND(64**length - 1), length, True)))
-    entries = [F.struct(F.lit(n).alias("length"), F.lit(c).alias("is_context"), key.alias("key")) for n, c, key in entries]
-
-    # Most were seen whole; only the others are taken apart.
-    whole = F.col("key").between(*(F.lit((2 * MEMORY + i << 6 * (MEMORY + 1)) - i) for i in (0, 1)))
-    found = grams.select("gram").distinct().withColumn("key", weight_key(gram, MEMORY, False))
-    found = materialized(found.join(weights.where(whole), "key", "left").select("gram", "weight"), "looked-up")
-    ends = found.where("weight IS NULL").select("gram", F.inline(F.array(*entries))).join(weights.where(~whole), "key")
-    one = F.struct("length", "weight")
-    ends = ends.groupBy("gram").agg(F.max(F.when(~F.col("is_context"), one)).alias("seen"), F.collect_list(F.when(F.col("is_context"), one)).alias("contexts"))
-    lower = lambda total, c: total + F.when(c["length"] > F.col("seen.length"), c["weight"]).otherwise(0.0)
-    return found.where("weight IS NOT NULL").union(ends.select("gram", F.aggregate("contexts", F.col("seen.weight"), lower)))
-
-
-def whole_scores(held: DataFrame, weights: DataFrame, row: str, found: str) -> DataFrame:
+def whole_scores(held: DataFrame, model: NgramModel, counts: DataFrame, row: str, found: str) -> DataFrame:
     """``held`` with the log10 probability of each whole text in place of column ``found``.
 
     ``held`` is a stored table with the ``held_scores`` in ``found``, and column ``row`` that no two rows share.
     """
     (added,) = unused_names(held, "added")
-    rest = held.select(row, F.explode(F.col(found)["open"]).alias("gram"))
-    rest = rest.join(looked_up(rest, weights), "gram").groupBy(row).agg(F.sum("weight").alias(added))
+    lowered, short = model.lowered, model.short
+
+    def score(texts: pa.Table, part: pa.Table) -> pa.Table:
+        grams, which = np.unique(texts["gram"].to_numpy(), return_inverse=True)
+        known, n = next(from_parts(part), (np.zeros(0, np.int64),) * 2)  # a part may be new
+        scores = np.log10(shares(grams, by_length(known, np.column_stack([n, n]), MEMORY, SHARED), lowered, short), dtype=float)
+        rows, owner = np.unique(texts["row"].to_numpy(), return_inverse=True)
+        return pa.table({"row": rows, "score": np.bincount(owner, scores[which], len(rows)).astype(float)})
+
+    part = F.shiftright("gram", 6).bitwiseAND(64**SHARED - 1) % model.parts
+    rest = held.select(F.col(row).alias("row"), F.explode(F.col(found)["open"]).alias("gram")).withColumn("part", part)
+    # Parts that many n-grams are brought to are copied, each copy for some of the texts.
+    copies = np.ones(model.parts, np.int64)
+    for r in rest.groupBy("part").agg(F.count("*").alias("n")).collect():
+        copies[r.part] += r.n // BROUGHT
+    of_part = F.get(F.lit(copies), F.col("part").cast("int"))
+    rest = rest.withColumn("copy", F.col("row") % of_part)
+    counts = counts.select("part", F.explode(F.sequence(F.lit(0).cast("bigint"), of_part - 1)).alias("copy"), "size", "grams", "n")
+    rest = rest.groupBy("part", "copy").cogroup(counts.groupBy("part", "copy")).applyInArrow(score, "row bigint, score double")
+    rest = rest.groupBy(F.col("row").alias(row)).agg(F.sum("score").alias(added))
     known = held.withColumn(found, F.col(found)["score"])
     return known.join(rest, row, "left").withColumn(found, F.col(found) + F.coalesce(added, F.lit(0.0))).drop(added)
 
 
-def score_by_ngrams(df: DataFrame, model: NgramModel, weights: DataFrame, text: str = "text") -> DataFrame:
+def score_by_ngrams(df: DataFrame, model: NgramModel, counts: DataFrame, text: str = "text") -> DataFrame:
     """``df`` without its text, with ``score``, the log10 probability of each whole text, in place of any column of that name."""
     row, found = unused_names(df, "row", "found")
     keys = [c for c in df.columns if c.lower() not in (text.lower(), "score")]
     held = materialized(df.select(*keys, F.monotonically_increasing_id().alias(row), held_scores(F.col(text), model).alias(found)), "held-scores")
-    return whole_scores(held, weights, row, found).select(*keys, F.col(found).alias("score"))
+    return whole_scores(held, model, counts, row, found).select(*keys, F.col(found).alias("score"))
